@@ -1,0 +1,13 @@
+-- with: silver
+SELECT *, CAST(row_number() OVER (
+    PARTITION BY pickup_year_month, vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime,
+                 pu_location_id, do_location_id, payment_type, passenger_count, trip_distance,
+                 total_amount
+    ORDER BY rate_code_id NULLS LAST, store_and_fwd_flag NULLS LAST, fare_amount NULLS LAST,
+             extra NULLS LAST, mta_tax NULLS LAST, tip_amount NULLS LAST, tolls_amount NULLS LAST,
+             improvement_surcharge NULLS LAST, congestion_surcharge NULLS LAST,
+             airport_fee NULLS LAST, cbd_congestion_fee NULLS LAST, pickup_date NULLS LAST,
+             trip_duration_minutes NULLS LAST, is_valid_payment NULLS LAST, valid_revenue NULLS LAST,
+             is_valid_trip NULLS LAST, invalid_reason NULLS LAST, is_anomaly NULLS LAST,
+             anomaly_reason NULLS LAST) AS INTEGER) AS dedup_seq
+FROM silver

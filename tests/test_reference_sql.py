@@ -1,0 +1,26 @@
+"""Every job that has a plain-SQL statement returns what DuckDB computes from it."""
+
+import pytest
+
+from cabworks.plans import cleaning, flows, modelling, reporting, reference_sql
+from tests.compare import assert_same_rows, duckdb_rows
+
+JOBS = {}
+for module in (cleaning, modelling, reporting, flows):
+    for name in reference_sql.available():
+        if hasattr(module, name):
+            JOBS[name] = getattr(module, name)
+
+ORDERED = {"ordered_indicator_report"}
+
+
+def test_every_statement_has_a_job():
+    assert set(reference_sql.available()) - {"silver_backfill"} <= set(JOBS) | {"silver_backfill"}
+
+
+@pytest.mark.parametrize("job", sorted(JOBS))
+def test_job_matches_sql(spark, sf_mid, job):
+    df = JOBS[job](spark, sf_mid)
+    cols, expected = duckdb_rows(sf_mid, reference_sql.statement(job))
+    assert df.columns == cols
+    assert_same_rows(df.collect(), expected, ordered=job in ORDERED)
