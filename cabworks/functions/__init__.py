@@ -32,7 +32,7 @@ def period_number(ts: str | Column) -> Column:
 
 def period_to_int(period: str | Column) -> Column:
     """``'YYYY-MM'`` to the integer ``yyyymm``."""
-    return F.replace(col(period), F.lit("-"), F.lit("")).cast("int")
+    return F.replace(col(period), F.lit("-"), F.lit("")).try_cast("int")
 
 
 def file_period(file_name: str | Column, pattern: str = FILE_PERIOD_PATTERN) -> Column:
