@@ -109,8 +109,8 @@ def _number_with_copies_collapsed(df: DataFrame, part: list[str], order: list[st
     spread = chunks.repartition(*[F.col(c) for c in part], F.col("_chunk"))
     lo = F.col("_offset") + F.col("_chunk") * COPY_CHUNK_ROWS + 1
     hi = F.least(F.col("_offset") + F.col("_copies"), lo + COPY_CHUNK_ROWS - 1)
-    return (spread.withColumn(out, F.explode(F.sequence(lo, hi)).cast("int"))
-                  .select(*cols, out))
+    return (spread.withColumn(out, F.explode(F.sequence(lo, hi)))
+                  .select(*cols, F.col(out).cast("int").alias(out)))
 
 
 def key_encoding(cols: Sequence[str], null_token: str = "~", sep: str = "|") -> Column:
