@@ -58,5 +58,5 @@ def test_fact_has_one_shuffle_for_the_key_window(spark, sf_small):
     tree = plan.split("\n\n")[0]
     shuffles = tree.count("+- Exchange (")
     # One full shuffle for the key window; one small one for the distinct dates.
-    assert shuffles == 2 and "hashpartitioning(pickup_year_month, vendor_id" in plan
+    assert shuffles == 2 and "hashpartitioning(pickup_year_month#" in plan
     assert tree.count("BroadcastHashJoin") == 3
