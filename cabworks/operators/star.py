@@ -24,8 +24,12 @@ UNKNOWN_PAYMENT = (-1, "Unknown", False)
 
 #: A repeated-trip group above this many rows is numbered by the skew-safe plan.
 DEFAULT_HOT_GROUP_ROWS = 1_000_000
+#: Rows per window task inside a hot group: it is split into ceil(n / this) buckets.
+DEFAULT_BUCKET_ROWS = 1_000_000
 #: Rows regenerated per task when a group of exact copies is expanded.
 COPY_CHUNK_ROWS = 100_000
+#: Sampled rows expected from a group at the hot threshold when looking for hot groups.
+DETECTION_SAMPLE_ROWS = 2_000
 
 
 def dim_date(trips: DataFrame) -> DataFrame:
@@ -66,45 +70,87 @@ def _order(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
-    """Rows in the largest group; map-side combined, one number to the driver."""
-    row = df.groupBy(*group_cols).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
+def _null_safe_on(left: str, right: str, cols: Sequence[str]) -> Column:
+    cond = None
+    for c in cols:
+        eq = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
+        cond = eq if cond is None else cond & eq
+    return cond
+
+
+def hot_groups(df: DataFrame, group_cols: Sequence[str], hot_group_rows: int,
+               seed: int = 17) -> DataFrame:
+    """Groups with more than ``hot_group_rows`` rows, with their exact size ``_rows``.
+
+    A seeded sample names candidates (a group at the threshold is expected
+    to show ``DETECTION_SAMPLE_ROWS`` sampled rows, so one is missed with
+    vanishing probability); the candidates' exact sizes then decide. There
+    are at most ``2 * rows / hot_group_rows`` candidates, so they broadcast.
+    """
+    fraction = min(1.0, DETECTION_SAMPLE_ROWS / max(hot_group_rows, 1))
+    floor = fraction * hot_group_rows / 2
+    candidates = (df.sample(fraction=fraction, seed=seed).groupBy(*group_cols).count()
+                  .where(F.col("count") >= floor).drop("count"))
+    named = df.alias("t").join(bounded_broadcast(candidates).alias("h"),
+                               _null_safe_on("t", "h", group_cols), "left_semi")
+    return (named.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+                 .where(F.col("_rows") > hot_group_rows))
 
 
 def occurrence_number(df: DataFrame, key_cols: Sequence[str] = TRIP_KEY_COLUMNS,
                       scope_col: str | None = "pickup_year_month", out: str = "dedup_seq",
-                      hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS) -> DataFrame:
+                      hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
+                      bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Number rows 1..n within groups of equal key values; remove nothing.
 
-    NULL equals NULL and NaN equals NaN in a group. Within a group rows are
-    ordered by every other column (NULLs last), so distinct rows are numbered
-    the same on every run and under any partitioning; exact copies take
+    NULL equals NULL and NaN equals NaN in a group. Rows of a group are
+    ordered by every other column (NULLs last), so distinct rows get the same
+    numbers on every run and under any partitioning, and exact copies take
     consecutive numbers. ``scope_col`` (the period, a function of the pickup
     time) joins the partition key so period filters stay below the window.
 
-    A group larger than ``hot_group_rows`` (a burst of re-sent copies, say)
-    would land in one task under a plain window. Then copies are first
-    collapsed by a map-side combined aggregate, distinct variants are numbered
-    by a window, and the copies are expanded again in bounded chunks spread
-    over all tasks. Both plans give the same numbering.
+    A group of more than ``hot_group_rows`` rows would land in one task under
+    a plain window. Such a group is ordered by (hash bucket of the other
+    columns, other columns) with ceil(n / ``bucket_rows``) buckets, a
+    deterministic function of its content: copies are collapsed by a map-side
+    combined aggregate, each bucket is numbered by its own window task, bucket
+    offsets come from a small aggregate, and copies are expanded again in
+    bounded chunks spread over all tasks. Groups at or below the threshold
+    (all of them in ordinary data) are numbered by the plain window.
     """
     part = ([scope_col] if scope_col and scope_col not in key_cols else []) + list(key_cols)
     order = [c for c in df.columns if c not in part]
-    if hot_group_rows is not None and largest_group(df, part) > hot_group_rows:
-        return _number_with_copies_collapsed(df, part, order, out)
     w = Window.partitionBy(*part).orderBy(*_order(order))
-    return df.withColumn(out, F.row_number().over(w).cast("int"))
-
-
-def _number_with_copies_collapsed(df: DataFrame, part: list[str], order: list[str],
-                                  out: str) -> DataFrame:
-    cols = list(df.columns)
-    variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    before = (Window.partitionBy(*part).orderBy(*_order(order))
-              .rowsBetween(Window.unboundedPreceding, -1))
-    variants = variants.withColumn("_offset", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
-    chunks = variants.withColumn(
+    if hot_group_rows is None:
+        return df.withColumn(out, F.row_number().over(w).cast("int"))
+    hot = hot_groups(df, part, hot_group_rows)
+    if hot.limit(1).count() == 0:
+        return df.withColumn(out, F.row_number().over(w).cast("int"))
+    hot = bounded_broadcast(hot.withColumn("_buckets", F.ceil(F.col("_rows") / bucket_rows)))
+    on = _null_safe_on("t", "h", part)
+    normal = df.alias("t").join(hot.alias("h"), on, "left_anti")
+    heavy = (df.alias("t").join(hot.alias("h"), on, "inner")
+             .select(*[F.col(f"t.{c}").alias(c) for c in df.columns], F.col("h._buckets")))
+    numbered_normal = normal.withColumn(out, F.row_number().over(w).cast("int"))
+    return numbered_normal.unionByName(_number_hot_groups(heavy, list(df.columns), part, order, out))
+
+
+def _number_hot_groups(rows: DataFrame, cols: list[str], part: list[str], order: list[str],
+                       out: str) -> DataFrame:
+    variants = (rows.groupBy(*cols, "_buckets").agg(F.count(F.lit(1)).alias("_copies"))
+                .withColumn("_b", F.pmod(F.xxhash64(*order), F.col("_buckets"))))
+    before = Window.unboundedPreceding, -1
+    local = Window.partitionBy(*part, "_b").orderBy(*_order(order)).rowsBetween(*before)
+    variants = variants.withColumn("_local", F.coalesce(F.sum("_copies").over(local), F.lit(0)))
+    totals = variants.groupBy(*part, "_b").agg(F.sum("_copies").alias("_in_bucket"))
+    bucket_offsets = totals.withColumn("_first", F.coalesce(F.sum("_in_bucket").over(
+        Window.partitionBy(*part).orderBy("_b").rowsBetween(*before)), F.lit(0))).drop("_in_bucket")
+    placed = (variants.alias("t")
+              .join(bounded_broadcast(bucket_offsets).alias("h"),
+                    _null_safe_on("t", "h", [*part, "_b"]), "inner")
+              .select(*[F.col(f"t.{c}") for c in cols], "t._copies",
+                      (F.col("h._first") + F.col("t._local")).alias("_offset")))
+    chunks = placed.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPY_CHUNK_ROWS))))
     spread = chunks.repartition(*[F.col(c) for c in part], F.col("_chunk"))
     lo = F.col("_offset") + F.col("_chunk") * COPY_CHUNK_ROWS + 1
@@ -124,7 +170,8 @@ def surrogate_key(cols: Sequence[str] = (*TRIP_KEY_COLUMNS, "dedup_seq")) -> Col
 
 
 def fact_trips(silver: DataFrame, dates: DataFrame, payments: DataFrame,
-               hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS) -> DataFrame:
+               hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
+               bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """The trip fact: one row per silver row whose pickup date is in ``dates``.
 
     Invalid, anomalous and repeated trips are kept. ``payment_type_id`` is the
@@ -132,7 +179,7 @@ def fact_trips(silver: DataFrame, dates: DataFrame, payments: DataFrame,
     unknown. The dimensions are small and broadcast after a size check; the
     occurrence window is the only shuffle.
     """
-    numbered = occurrence_number(silver, hot_group_rows=hot_group_rows)
+    numbered = occurrence_number(silver, hot_group_rows=hot_group_rows, bucket_rows=bucket_rows)
     keyed = numbered.withColumn("trip_sk", surrogate_key())
     date_side = bounded_broadcast(dates.select(F.col("date_day").alias("_date_day"), "date_id"))
     pay_side = bounded_broadcast(payments.select(

@@ -66,3 +66,34 @@ def test_key_changes_with_any_input(spark):
                    {"tpep_dropoff_datetime": dt.datetime(2025, 2, 1, 10, 20, 1)}):
         other = numbered(silver_like(spark, [trip(**change)])).first().trip_sk
         assert other != key
+
+
+def test_hot_group_split_into_buckets_numbers_each_row_once(spark):
+    # One key group of 90 rows: 30 distinct tips, three copies of each, plus a small group.
+    rows = [trip(tip_amount=float(i % 30)) for i in range(90)] + [trip(vendor_id=2)] * 2
+    df = silver_like(spark, rows)
+    out = numbered(df, hot_group_rows=10, bucket_rows=8)
+    got = out.collect()
+    group = sorted(r.dedup_seq for r in got if r.vendor_id == 1)
+    assert group == list(range(1, 91))
+    assert sorted(r.dedup_seq for r in got if r.vendor_id == 2) == [1, 2]
+    assert len({r.trip_sk for r in got}) == len(rows)
+    # Copies of one variant take consecutive numbers.
+    by_tip = {}
+    for r in got:
+        if r.vendor_id == 1:
+            by_tip.setdefault(r.tip_amount, []).append(r.dedup_seq)
+    assert all(max(v) - min(v) == 2 for v in by_tip.values())
+    again = rows_of(numbered(df.repartition(5), hot_group_rows=10, bucket_rows=8))
+    assert rows_of(out) == again
+
+
+def test_hot_groups_are_found_exactly(spark):
+    from cabworks.operators.star import hot_groups
+    rows = [trip()] * 30 + [trip(vendor_id=None)] * 12 + [trip(vendor_id=2)] * 5
+    df = silver_like(spark, rows)
+    part = ["pickup_year_month", "vendor_id", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+            "pu_location_id", "do_location_id", "payment_type", "passenger_count",
+            "trip_distance", "total_amount"]
+    found = {(r.vendor_id, r._rows) for r in hot_groups(df, part, 10).collect()}
+    assert found == {(1, 30), (None, 12)}
