@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabworks.functions import date_key, day_name, is_weekend, period_label
 from cabworks.operators.joins import bounded_broadcast
+from cabworks.session import checkpoint_root
 from cabworks.schema import FACT_COLUMNS, PAYMENT_SCHEMA, TRIP_KEY_COLUMNS
 
 # Vendor codes and their published names.
@@ -86,15 +87,18 @@ def hot_groups(df: DataFrame, group_cols: Sequence[str], hot_group_rows: int,
     to show ``DETECTION_SAMPLE_ROWS`` sampled rows, so one is missed with
     vanishing probability); the candidates' exact sizes then decide. There
     are at most ``2 * rows / hot_group_rows`` candidates, so they broadcast.
+    Both small results are checkpointed to the shared checkpoint folder, so
+    the input is scanned once for each and later joins reuse them.
     """
+    checkpoint_root(df.sparkSession)
     fraction = min(1.0, DETECTION_SAMPLE_ROWS / max(hot_group_rows, 1))
     floor = fraction * hot_group_rows / 2
     candidates = (df.sample(fraction=fraction, seed=seed).groupBy(*group_cols).count()
-                  .where(F.col("count") >= floor).drop("count"))
+                  .where(F.col("count") >= floor).drop("count")).checkpoint()
     named = df.alias("t").join(bounded_broadcast(candidates).alias("h"),
                                _null_safe_on("t", "h", group_cols), "left_semi")
     return (named.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
-                 .where(F.col("_rows") > hot_group_rows))
+                 .where(F.col("_rows") > hot_group_rows)).checkpoint()
 
 
 def occurrence_number(df: DataFrame, key_cols: Sequence[str] = TRIP_KEY_COLUMNS,
@@ -124,7 +128,7 @@ def occurrence_number(df: DataFrame, key_cols: Sequence[str] = TRIP_KEY_COLUMNS,
     if hot_group_rows is None:
         return df.withColumn(out, F.row_number().over(w).cast("int"))
     hot = hot_groups(df, part, hot_group_rows)
-    if hot.limit(1).count() == 0:
+    if hot.isEmpty():
         return df.withColumn(out, F.row_number().over(w).cast("int"))
     hot = bounded_broadcast(hot.withColumn("_buckets", F.ceil(F.col("_rows") / bucket_rows)))
     on = _null_safe_on("t", "h", part)
