@@ -247,15 +247,13 @@ def silver_database_copy(spark: SparkSession, folder: str, period: str = DEFAULT
     The serving store is an embedded Derby database inside the workspace, so
     no server is involved; any JDBC URL works the same way.
     """
-    from cabworks.sources.jdbc import JdbcTable, replace_period_rows
+    from cabworks.sources.jdbc import JdbcTable
     d, lake = _setup(spark, folder, "silver-database-copy")
     local_root = lake.root.removeprefix("file:")
     spark.sparkContext._jvm.java.lang.System.setProperty(
         "derby.stream.error.file", f"{local_root}/derby.log")
     target = JdbcTable(url=f"jdbc:derby:{local_root}/serving;create=true", table="SILVER_TRIPS")
-    loading.clean_period(lake, d, period)
-    rows = lake.silver.read().where(F.col("pickup_year_month") == period)
-    replace_period_rows(spark, target, rows, period)
-    replace_period_rows(spark, target, rows, period)
+    loading.clean_period(lake, d, period, serving=target)
+    loading.clean_period(lake, d, period, serving=target)
     out = target.read(spark, push_down=False).where(F.col("pickup_year_month") == period)
     return out.select(*SILVER_COLUMNS, F.col("processed_at").cast("timestamp").alias("processed_at"))

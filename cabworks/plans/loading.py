@@ -21,6 +21,7 @@ from cabworks.operators.conform import to_bronze_rows
 from cabworks.plans.context import Deployment
 from cabworks.plans.lake import Lake
 from cabworks.schema import BRONZE_REQUIRED, SILVER_REQUIRED
+from cabworks.sources.jdbc import JdbcTable, replace_period_rows
 from cabworks.sources.lake import enforce_not_null
 from cabworks.sources.landing import Landing
 
@@ -95,10 +96,19 @@ def write_silver(lake: Lake, rows: DataFrame, periods: Sequence[str]) -> dict[st
     return counts
 
 
-def clean_period(lake: Lake, deployment: Deployment, period: str) -> dict:
-    """Clean one landed period into silver; fails when its file has not landed."""
+def clean_period(lake: Lake, deployment: Deployment, period: str,
+                 serving: JdbcTable | None = None) -> dict:
+    """Clean one landed period into silver; fails when its file has not landed.
+
+    With ``serving`` the written period is also copied to that relational
+    table (its rows for the period deleted, then appended).
+    """
     deployment.landing.require_landed(period)
-    return write_silver(lake, deployment.silver([period]), [period])
+    counts = write_silver(lake, deployment.silver([period]), [period])
+    if serving is not None:
+        rows = lake.silver.read().where(F.col("pickup_year_month") == period)
+        replace_period_rows(lake.spark, serving, rows, period)
+    return counts
 
 
 def backfill(lake: Lake, deployment: Deployment, periods: Sequence[str] | None = None) -> dict:

@@ -56,3 +56,10 @@ def upsert_lookup(current: DataFrame, changes: DataFrame, key: str = "payment_ty
               .select(key, *[F.col(f"_v.{c}").alias(c) for c in values]))
     kept = current.select(*PAYMENT_COLUMNS).join(newest.select(key), key, "left_anti")
     return kept.unionByName(newest)
+
+
+def read_lookup_jdbc(spark, url: str, table: str = "payment_type_reference",
+                     properties: dict[str, str] | None = None) -> tuple[DataFrame, int]:
+    """The lookup read from a relational store over JDBC, validated like any other."""
+    from cabworks.sources.jdbc import JdbcTable
+    return read_lookup(JdbcTable(url, table, dict(properties or {})).read(spark))
