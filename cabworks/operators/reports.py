@@ -297,3 +297,48 @@ def landed_file_status(listing: DataFrame, raw: DataFrame, bronze: DataFrame) ->
         F.coalesce("bronze_rows", F.lit(0)).cast("bigint").alias("bronze_rows"),
         "last_ingested_at",
         F.coalesce(F.col("landed_at") > F.col("last_ingested_at"), F.lit(False)).alias("redelivered"))
+
+
+#: Fee columns whose sum a charged total is compared with, in table order.
+FEE_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+               "improvement_surcharge", "congestion_surcharge", "airport_fee", "cbd_congestion_fee"]
+
+
+def revenue_components(silver: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Fee sums of valid trips per vendor and month, and totals that differ from their parts.
+
+    A part that is NULL counts as zero in the comparison; a total differs
+    when it is more than ``tolerance`` away from the sum of its parts.
+    """
+    parts = None
+    for c in FEE_COLUMNS:
+        p = F.coalesce(F.col(c), F.lit(0.0))
+        parts = p if parts is None else parts + p
+    differs = F.abs(F.col("total_amount") - parts) > tolerance
+    return (valid_trips(silver)
+            .groupBy("vendor_id", period_to_int("pickup_year_month").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 *[F.sum(c).alias(f"sum_{c}") for c in FEE_COLUMNS],
+                 F.sum("total_amount").alias("sum_total_amount"),
+                 F.count_if(differs).alias("total_differs_trips")))
+
+
+def redelivery_changes(delivered: DataFrame, loaded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per file, rows a delivery adds to or removes from what bronze holds.
+
+    Both sides are compared as multisets of ``columns`` (NULL equals NULL,
+    NaN equals NaN). Each distinct row is counted on both sides by one
+    aggregate (copies collapse map-side, so repeated rows cost nothing
+    extra), then the per-file differences are summed.
+    """
+    tagged = (delivered.select("source_file", *columns, F.lit(1).alias("_d"), F.lit(0).alias("_b"))
+              .unionByName(loaded.select("source_file", *columns, F.lit(0).alias("_d"),
+                                         F.lit(1).alias("_b"))))
+    per_row = tagged.groupBy("source_file", *columns).agg(F.sum("_d").alias("d"),
+                                                          F.sum("_b").alias("b"))
+    return (per_row.groupBy(F.col("source_file").alias("file_name"))
+                   .agg(F.sum("d").cast("bigint").alias("delivered_rows"),
+                        F.sum("b").cast("bigint").alias("bronze_rows"),
+                        F.sum(F.greatest(F.col("d") - F.col("b"), F.lit(0))).cast("bigint").alias("added_rows"),
+                        F.sum(F.greatest(F.col("b") - F.col("d"), F.lit(0))).cast("bigint").alias("removed_rows"),
+                        F.sum(F.least("d", "b")).cast("bigint").alias("unchanged_rows")))

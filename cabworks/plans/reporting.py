@@ -8,9 +8,13 @@ skip the key window; those that need fact keys build the fact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabworks.operators import reports, star
+from cabworks.operators.joins import bounded_broadcast
+from cabworks.operators.conform import conform_schema
 from cabworks.plans.context import Deployment
+from cabworks.schema import TRIP_COLUMNS
 
 
 def monthly_indicators(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,3 +149,19 @@ def landed_file_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: delivered and bronze rows, last load, re-delivery."""
     d = Deployment(spark, folder)
     return reports.landed_file_status(d.tables.landed_files, d.landing.rows, d.tables.bronze_trips)
+
+
+def revenue_components_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Fee sums of valid trips per vendor and month, and totals that differ from their parts."""
+    return reports.revenue_components(Deployment(spark, folder).silver())
+
+
+def redelivered_file_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every landed file bronze holds, the rows a reload would add and remove."""
+    d = Deployment(spark, folder)
+    bronze = d.tables.bronze_trips
+    held = bronze.select(F.col("source_file").alias("_f")).distinct()
+    delivered = conform_schema(d.landing.rows, keep=("source_file",))
+    delivered = delivered.join(bounded_broadcast(held), F.col("source_file") == F.col("_f"),
+                               "left_semi")
+    return reports.redelivery_changes(delivered, bronze, TRIP_COLUMNS)
