@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cabworks.operators import reports, star
 from cabworks.operators.joins import bounded_broadcast
-from cabworks.operators.conform import conform_schema
+from cabworks.operators import conform
 from cabworks.plans.context import Deployment
 from cabworks.schema import TRIP_COLUMNS
 
@@ -161,7 +161,7 @@ def redelivered_file_changes(spark: SparkSession, folder: str) -> DataFrame:
     d = Deployment(spark, folder)
     bronze = d.tables.bronze_trips
     held = bronze.select(F.col("source_file").alias("_f")).distinct()
-    delivered = conform_schema(d.landing.rows, keep=("source_file",))
+    delivered = conform.conform_schema(d.landing.rows, keep=("source_file",))
     delivered = delivered.join(bounded_broadcast(held), F.col("source_file") == F.col("_f"),
                                "left_semi")
     return reports.redelivery_changes(delivered, bronze, TRIP_COLUMNS)

@@ -8,8 +8,9 @@ from tests.compare import assert_same_rows, duckdb_rows
 JOBS = {}
 for module in (cleaning, modelling, reporting, flows):
     for name in reference_sql.available():
-        if hasattr(module, name):
-            JOBS[name] = getattr(module, name)
+        fn = getattr(module, name, None)
+        if fn is not None and fn.__module__ == module.__name__:
+            JOBS[name] = fn
 
 ORDERED = {"ordered_indicator_report"}
 
