@@ -19,9 +19,12 @@ def col(c: str | Column) -> Column:
 
 
 def period_label(ts: str | Column) -> Column:
-    """``'YYYY-MM'`` of a timestamp, taken from its calendar fields."""
-    t = col(ts)
-    return F.format_string("%04d-%02d", F.year(t), F.month(t))
+    """``'YYYY-MM'`` of a timestamp or date, from its calendar date.
+
+    ``to_date`` of a zoneless time takes its calendar date without any zone,
+    and formatting a date cannot leave its month in any session zone.
+    """
+    return F.date_format(F.to_date(col(ts)), "yyyy-MM")
 
 
 def period_number(ts: str | Column) -> Column:

@@ -42,22 +42,33 @@ def coarse_period_bounds(periods: Sequence[str], pickup: str = PICKUP) -> Column
             & (F.col(pickup) < month_start_literal(next_period(last))))
 
 
+def listed_periods_condition(periods: Sequence[str], file_col: str = "source_file",
+                             pickup: str = PICKUP) -> Column:
+    """Row in one of the listed periods' files with its pickup in that period.
+
+    An OR of (file name, literal month range) pairs: plain comparisons that
+    run inside generated code and reach the Parquet scan, with a covering
+    range and the file list added for row-group skipping.
+    """
+    per_file = None
+    for p in sorted(set(periods)):
+        one = (F.col(file_col) == F.lit(file_name_for(p))) & in_period(pickup, p)
+        per_file = one if per_file is None else per_file | one
+    return (F.col(file_col).isin([file_name_for(p) for p in periods])
+            & coarse_period_bounds(periods, pickup) & per_file)
+
+
 def period_filter(raw: DataFrame, periods: Sequence[str] | None = None,
                   file_col: str = "source_file", pickup: str = PICKUP) -> DataFrame:
     """Keep rows whose pickup lies in the month of the file they arrived in.
 
     NULL pickups are dropped. With ``periods`` given, only those periods'
-    files are read; a single period becomes a literal range that reaches the
-    Parquet scan, several periods add a covering range.
+    files are read and each is tested against its literal month range;
+    otherwise each row's period is taken from its file name.
     """
-    if periods is not None and len(periods) == 1:
-        (p,) = periods
-        return raw.where((F.col(file_col) == F.lit(file_name_for(p))) & in_period(pickup, p))
-    cond = pickup_in_row_period(file_period(file_col), pickup)
     if periods:
-        cond = (F.col(file_col).isin([file_name_for(p) for p in periods])
-                & coarse_period_bounds(periods, pickup) & cond)
-    return raw.where(cond)
+        return raw.where(listed_periods_condition(periods, file_col, pickup))
+    return raw.where(pickup_in_row_period(file_period(file_col), pickup))
 
 
 def time_columns(df: DataFrame, pickup: str = PICKUP, dropoff: str = DROPOFF) -> DataFrame:
@@ -94,6 +105,13 @@ def label_trips(df: DataFrame) -> DataFrame:
     return add_anomaly(add_validity(df)).withColumn("valid_revenue", valid_revenue())
 
 
+def enrich_and_label(kept: DataFrame, lookup: DataFrame, lookup_rows: int | None = None
+                     ) -> DataFrame:
+    """Silver columns of conformed, in-period rows: enriched, timed and labelled."""
+    enriched = payment_enrichment(kept, lookup, with_description=False, lookup_rows=lookup_rows)
+    return label_trips(time_columns(enriched)).select(*SILVER_COLUMNS)
+
+
 def clean_conformed(rows: DataFrame, lookup: DataFrame, period_col: str = "source_year_month",
                     lookup_rows: int | None = None) -> DataFrame:
     """Silver rows from conformed rows that carry their load period.
@@ -102,15 +120,19 @@ def clean_conformed(rows: DataFrame, lookup: DataFrame, period_col: str = "sourc
     when that period is loaded too, then enriches and labels. Rows are never
     dropped for failing a rule.
     """
-    kept = rows.where(pickup_in_row_period(period_col))
-    enriched = payment_enrichment(kept, lookup, with_description=False, lookup_rows=lookup_rows)
-    return label_trips(time_columns(enriched)).select(*SILVER_COLUMNS)
+    return enrich_and_label(rows.where(pickup_in_row_period(period_col)), lookup, lookup_rows)
 
 
 def clean_landed(raw: DataFrame, lookup: DataFrame, periods: Sequence[str] | None = None,
                  lookup_rows: int | None = None) -> DataFrame:
-    """Silver rows straight from raw landed rows (provider names, ``source_file``)."""
-    scoped = period_filter(raw, periods) if periods else raw
-    conformed = (conform_schema(scoped, keep=("source_file",))
+    """Silver rows straight from raw landed rows (provider names, ``source_file``).
+
+    With ``periods`` the period test is the per-file literal ranges of
+    ``period_filter``; without, each row's period comes from its file name.
+    """
+    if periods:
+        kept = conform_schema(period_filter(raw, periods), keep=("source_file",))
+        return enrich_and_label(kept, lookup, lookup_rows)
+    conformed = (conform_schema(raw, keep=("source_file",))
                  .withColumn("source_year_month", file_period("source_file")))
     return clean_conformed(conformed, lookup, lookup_rows=lookup_rows)

@@ -64,10 +64,14 @@ def ingest_landed(lake: Lake, landing: Landing, force: bool = False) -> dict[str
         return {}
     periods = {n: p for n in names if (p := _period_of(n))}
     rows = to_bronze_rows(landing.files_rows(list(periods)))
-    per_file = [F.count_if(F.col("source_file") == n).alias(f"file:{n}") for n in periods]
-    result = lake.bronze.replace_periods(enforce_not_null(rows, BRONZE_REQUIRED),
-                                         sorted(set(periods.values())), metrics=per_file)
-    return {n: int(result[f"file:{n}"]) for n in periods}
+    lake.bronze.replace_periods(enforce_not_null(rows, BRONZE_REQUIRED),
+                                sorted(set(periods.values())))
+    written = (lake.bronze.read()
+               .where(F.col("source_year_month").isin(sorted(set(periods.values())))
+                      & F.col("source_file").isin(list(periods)))
+               .groupBy("source_file").count().collect())
+    per_file = {r.source_file: int(r["count"]) for r in written}
+    return {n: per_file.get(n, 0) for n in periods}
 
 
 def _period_of(file_name: str) -> str | None:
@@ -80,18 +84,19 @@ def _period_of(file_name: str) -> str | None:
 def write_silver(lake: Lake, rows: DataFrame, periods: Sequence[str]) -> dict[str, dict[str, int]]:
     """Replace the listed silver periods with ``rows``; report counts per period.
 
-    Total, valid and anomalous rows are observed during the write; the
+    Total, valid and anomalous rows per period are read back from the
+    written partitions (two boolean columns, partitions pruned); the
     ``'total'`` entry sums them across periods.
     """
-    metrics = []
-    for p in periods:
-        in_p = F.col("pickup_year_month") == p
-        metrics += [F.count_if(in_p & F.col("is_valid_trip")).alias(f"valid:{p}"),
-                    F.count_if(in_p & F.col("is_anomaly")).alias(f"anomalous:{p}")]
-    result = lake.silver.replace_periods(enforce_not_null(rows, SILVER_REQUIRED), list(periods),
-                                         metrics=metrics)
-    counts = {p: {"total": int(result[f"rows:{p}"]), "valid": int(result[f"valid:{p}"]),
-                  "anomalous": int(result[f"anomalous:{p}"])} for p in periods}
+    lake.silver.replace_periods(enforce_not_null(rows, SILVER_REQUIRED), list(periods))
+    written = (lake.silver.read().where(F.col("pickup_year_month").isin(list(periods)))
+               .groupBy("pickup_year_month")
+               .agg(F.count(F.lit(1)).alias("total"),
+                    F.count_if(F.col("is_valid_trip")).alias("valid"),
+                    F.count_if(F.col("is_anomaly")).alias("anomalous")).collect())
+    found = {r.pickup_year_month: r for r in written}
+    counts = {p: {k: int(found[p][k]) if p in found else 0 for k in ("total", "valid", "anomalous")}
+              for p in periods}
     counts["total"] = {k: sum(c[k] for c in counts.values()) for k in ("total", "valid", "anomalous")}
     return counts
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,30 +48,27 @@ class PeriodTable:
         return (self.spark.read.schema(self.schema).parquet(self.path)
                 .select(*self.schema.fieldNames()))
 
-    def replace_periods(self, df: DataFrame, periods: Sequence[str] | None = None,
-                        metrics: Sequence[Column] = ()) -> dict:
+    def replace_periods(self, df: DataFrame, periods: Sequence[str] | None = None) -> dict:
         """Replace the listed periods (default: those present) with ``df``'s rows.
 
-        ``df`` rows outside ``periods`` are not written. ``metrics`` are
-        aggregate expressions observed during the write, returned by name,
-        together with the rows written per listed period.
+        ``df`` rows outside ``periods`` are not written. Returns the rows
+        written and the periods they fell in, both observed during the write;
+        a listed period without rows is cleared.
         """
         rows = df.select(*self.schema.fieldNames())
         if periods is not None:
             rows = rows.where(F.col(self.partition_col).isin(list(periods)))
         obs = Observation("period_write")
-        per_period = []
-        if periods is not None:
-            per_period = [F.count_if(F.col(self.partition_col) == p).alias(f"rows:{p}")
-                          for p in periods]
-        observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"), *per_period, *metrics)
+        observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"),
+                                F.collect_set(F.col(self.partition_col).cast("string")).alias("present"))
         (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
-        result = dict(obs.get)
+        result = obs.get
+        present = set(result["present"] or [])
         for p in periods or ():
-            if result[f"rows:{p}"] == 0:
+            if str(p) not in present:
                 self.clear_period(p)
-        return result
+        return {"rows": int(result["rows"]), "present": sorted(present)}
 
     def clear_period(self, value: str) -> None:
         """Leave ``value``'s folder with no rows (an empty static overwrite)."""

@@ -26,8 +26,9 @@ def plan_text(df) -> str:
 
 def test_indicators_scan_one_pass_with_pushed_filters(spark, sf_small):
     plan = plan_text(reporting.monthly_indicators(spark, sf_small))
-    assert "PushedFilters: [In(source_file" in plan
-    assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan
+    pushed = plan.split("PushedFilters:")[1].split("\n")[0]
+    assert "In(source_file" in pushed and "GreaterThanOrEqual(tpep_pickup_datetime" in pushed
+    assert "And(EqualTo(source_file,trips_2024-08.parquet)" in pushed
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
