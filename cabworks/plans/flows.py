@@ -94,7 +94,7 @@ def silver_partition_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 def _incremental_batch(d: Deployment, lake: Lake) -> dict[str, DataFrame]:
     """Write the batch periods into silver, rebuild the dimensions, load the fact."""
     loading.write_silver(lake, d.silver(list(BATCH_PERIODS)), list(BATCH_PERIODS))
-    dims = loading.build_dimensions(lake, d)
+    dims = loading.build_dimensions(lake, d, list(BATCH_PERIODS))
     batch = lake.silver.read().where(F.col("pickup_year_month").isin(list(BATCH_PERIODS)))
     loading.load_fact(lake, batch, dims)
     return dims

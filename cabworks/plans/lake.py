@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import types as T
+
 from cabworks.schema import BRONZE_SCHEMA, FACT_SCHEMA, INDICATOR_SCHEMA, SILVER_SCHEMA
+
+#: Vendors seen per silver period: the small side table the vendor dimension
+#: is rebuilt from, so a period refresh never rescans all of silver.
+VENDOR_PERIODS_SCHEMA = T.StructType([T.StructField("vendor_id", T.IntegerType()),
+                                      T.StructField("pickup_year_month", T.StringType())])
 from cabworks.sources.lake import PeriodTable, write_table
 
 
@@ -27,6 +34,8 @@ class Lake:
                                 "pickup_year_month")
         self.indicators = PeriodTable(spark, f"{self.root}/gold/mv_monthly_indicators",
                                       INDICATOR_SCHEMA, "year_month")
+        self.vendor_periods = PeriodTable(spark, f"{self.root}/gold/_vendor_periods",
+                                          VENDOR_PERIODS_SCHEMA, "pickup_year_month")
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"

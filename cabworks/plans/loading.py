@@ -24,6 +24,7 @@ from cabworks.schema import BRONZE_REQUIRED, SILVER_REQUIRED
 from cabworks.sources.jdbc import JdbcTable, replace_period_rows
 from cabworks.sources.lake import enforce_not_null
 from cabworks.sources.landing import Landing
+from cabworks.session import checkpoint_root
 
 
 # ---------------------------------------------------------------- bronze
@@ -130,10 +131,36 @@ def clean_bronze_periods(lake: Lake, deployment: Deployment, periods: Sequence[s
 
 # ---------------------------------------------------------------- gold
 
-def build_dimensions(lake: Lake, deployment: Deployment) -> dict[str, DataFrame]:
-    """Rebuild the three dimensions whole over all of silver; return them read back."""
+def build_dimensions(lake: Lake, deployment: Deployment,
+                     periods: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """Rebuild the dimensions over all of silver and return them read back.
+
+    With ``periods`` only those silver periods are read: a date belongs to
+    exactly one period, so the date dimension keeps its rows of the other
+    periods and takes the listed periods' dates anew; vendors come from the
+    per-period vendor table, whose listed periods are replaced. The result
+    equals a full rebuild. Each dimension is replaced whole.
+    """
     silver = lake.silver.read()
-    dims = deployment.dims(silver)
+    if periods is None or not lake.fact.exists():
+        scoped, periods = silver, None
+    else:
+        scoped = silver.where(F.col("pickup_year_month").isin(list(periods)))
+    vendors = (scoped.where(F.col("vendor_id").isNotNull())
+               .select("vendor_id", "pickup_year_month").distinct())
+    if periods is None:
+        lake.vendor_periods.overwrite_all(vendors)
+        dates = star.dim_date(silver)
+    else:
+        lake.vendor_periods.replace_periods(vendors, list(periods))
+        checkpoint_root(lake.spark)
+        kept = lake.read_whole("gold", "dim_date").where(~F.col("year_month").isin(list(periods)))
+        dates = kept.unionByName(star.dim_date(scoped)).checkpoint()
+    dims = {
+        "dim_date": dates,
+        "dim_vendor": star.dim_vendor(lake.vendor_periods.read()),
+        "dim_payment_type": star.dim_payment_type(deployment.lookup),
+    }
     return {name: lake.write_whole("gold", name, df) for name, df in dims.items()}
 
 
@@ -205,10 +232,20 @@ class ChecksFailed(AssertionError):
     """At least one data check failed (publication is not undone)."""
 
 
-def run_check_suite(lake: Lake, deployment: Deployment, raise_on_failure: bool = False
-                    ) -> DataFrame:
-    report = lake.write_whole("gold", "check_report",
-                              check_suite(star_from_lake(lake, deployment.lookup)))
+def run_check_suite(lake: Lake, deployment: Deployment, raise_on_failure: bool = False,
+                    periods: Sequence[str] | None = None) -> DataFrame:
+    """Run the declared checks and store the report.
+
+    With ``periods`` the fact checks read only those fact partitions: a trip
+    key hashes the pickup time, so keys of different periods never collide,
+    and earlier periods were checked when they were loaded.
+    """
+    built = star_from_lake(lake, deployment.lookup)
+    if periods is not None:
+        built = Star(lookup=built.lookup, dim_date=built.dim_date, dim_vendor=built.dim_vendor,
+                     dim_payment_type=built.dim_payment_type,
+                     fact=built.fact.where(F.col("pickup_year_month").isin(list(periods))))
+    report = lake.write_whole("gold", "check_report", check_suite(built))
     if raise_on_failure and report.where(~F.col("passed")).limit(1).count():
         raise ChecksFailed("data checks failed; see the check report")
     return report
@@ -239,10 +276,10 @@ def refresh_period(lake: Lake, deployment: Deployment, period: str | None = None
     p = resolve_period(period, configured)
     load_bronze_period(lake, deployment.landing, p)
     clean_bronze_periods(lake, deployment, [p])
-    dims = build_dimensions(lake, deployment)
+    dims = build_dimensions(lake, deployment, [p])
     load_fact(lake, lake.silver.read(), dims, period=p)
     indicators = refresh_indicators(lake, [p])
-    report = run_check_suite(lake, deployment, raise_on_failure)
+    report = run_check_suite(lake, deployment, raise_on_failure, periods=[p])
     return indicators, report
 
 

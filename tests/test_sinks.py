@@ -137,3 +137,20 @@ def test_checkpoint_folder_comes_from_the_session(spark):
     path = new_workspace(spark, "probe")
     root = spark.sparkContext.getCheckpointDir()
     assert path.startswith(root.rstrip("/")) and not os.path.exists(path.removeprefix("file:"))
+
+
+def test_period_scoped_dimensions_equal_a_full_rebuild(spark, sf_small):
+    d = Deployment(spark, sf_small)
+    lake = fresh_lake(spark)
+    loading.backfill(lake, d)
+    dims = loading.build_dimensions(lake, d)
+    loading.load_fact(lake, lake.silver.read(), dims, full_refresh=True)
+    # Period 2024-08 shrinks to vendor 2 only; 2024-09 is cleared.
+    loading.write_silver(lake, d.silver(["2024-08"]).where(F.col("vendor_id") == 2), ["2024-08"])
+    loading.write_silver(lake, d.silver(["2024-09"]).where(F.lit(False)), ["2024-09"])
+    scoped = loading.build_dimensions(lake, d, ["2024-08", "2024-09"])
+    full_lake = fresh_lake(spark)
+    full = {name: d.dims(lake.silver.read())[name] for name in ("dim_date", "dim_vendor")}
+    for name in ("dim_date", "dim_vendor"):
+        assert sorted(map(tuple, scoped[name].collect())) == sorted(map(tuple, full[name].collect()))
+    assert full_lake.root != lake.root
