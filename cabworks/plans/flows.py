@@ -200,7 +200,7 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     d = Deployment(spark, folder)
     silver = d.silver()
     dims = d.dims(silver)
-    fact = star.fact_trips(silver, dims["dim_date"], dims["dim_payment_type"])
+    fact = star.fact_trips(silver, dims["dim_date"], dims["dim_payment_type"], hot_group_rows=None)
     return reports.layer_counts({
         "bronze": (to_bronze_rows(d.landing.rows), "source_year_month"),
         "silver": (silver, "pickup_year_month"),

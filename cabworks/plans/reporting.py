@@ -2,7 +2,8 @@
 
 The fact keeps every silver row (its date join drops only NULL dates, which
 silver never has), so the reports that need no trip key aggregate silver and
-skip the key window; those that need fact keys build the fact.
+skip the key window. Reports on fact columns other than the key build the
+fact lazily; the unused key window is then pruned by the optimizer.
 """
 
 from __future__ import annotations
@@ -118,7 +119,7 @@ def payment_mix_by_period(spark: SparkSession, folder: str) -> DataFrame:
     d = Deployment(spark, folder)
     silver = d.silver()
     dims = d.dims(silver)
-    fact = star.fact_trips(silver, dims["dim_date"], dims["dim_payment_type"])
+    fact = star.fact_trips(silver, dims["dim_date"], dims["dim_payment_type"], hot_group_rows=None)
     return reports.payment_mix(fact, dims["dim_payment_type"])
 
 
@@ -127,7 +128,7 @@ def daily_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
     d = Deployment(spark, folder)
     silver = d.silver()
     dims = d.dims(silver)
-    fact = star.fact_trips(silver, dims["dim_date"], dims["dim_payment_type"])
+    fact = star.fact_trips(silver, dims["dim_date"], dims["dim_payment_type"], hot_group_rows=None)
     return reports.daily_trip_summary(fact, dims["dim_date"])
 
 
