@@ -45,6 +45,7 @@ def test_validity_rules(spark, changes, reason):
     {"tpep_dropoff_datetime": dt.datetime(2025, 2, 1, 10, 0)},   # equal times
     {"rate_code_id": None},
     {"trip_distance": None}, {"total_amount": None}, {"passenger_count": None},
+    {"total_amount": float("nan")},
     {"trip_distance": 0.0, "fare_amount": 0.0}, {"total_amount": 0.0},
 ])
 def test_boundaries_stay_valid(spark, changes):
@@ -64,6 +65,7 @@ def test_equal_times_give_zero_duration(spark):
     ({"trip_distance": float("nan")}, A2),
     ({"passenger_count": 0}, A3),
     ({"trip_distance": 0.0, "fare_amount": 10.0}, A4),
+    ({"trip_distance": 0.0, "fare_amount": float("nan")}, A4),   # NaN orders above every number
 ])
 def test_anomalies_do_not_invalidate(spark, changes, reason):
     r = label(spark, **changes)
