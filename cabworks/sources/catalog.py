@@ -39,6 +39,11 @@ def publish(spark: SparkSession, datasets: Sequence[Published]) -> None:
         if d.kind == "view":
             spark.sql(f"CREATE OR REPLACE VIEW {name} AS {d.view_sql}")
             continue
+        current, kind = _location(spark, name)
+        if current is not None and current.rstrip("/") != _qualified(spark, d.path).rstrip("/"):
+            if kind != "EXTERNAL":
+                raise ValueError(f"{name} is a {kind} table elsewhere; not replacing it")
+            spark.sql(f"DROP TABLE {name}")    # external: only the entry goes, the data stays
         part = f"PARTITIONED BY (`{d.partition_col}`)" if d.partition_col else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(d.schema)}) USING parquet "
                   f"{part} LOCATION '{d.path}'")
@@ -47,6 +52,19 @@ def publish(spark: SparkSession, datasets: Sequence[Published]) -> None:
         spark.sql(f"REFRESH TABLE {name}")
 
 
+def _location(spark: SparkSession, name: str) -> tuple[str | None, str | None]:
+    """Registered location and type (EXTERNAL, MANAGED, VIEW) of a table, if registered."""
+    if not spark.catalog.tableExists(name):
+        return None, None
+    info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return info.get("Location"), info.get("Type")
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the catalog records it (with a scheme)."""
+    return path if ":" in path.split("/")[0] else f"file:{path}"
+
+
 def published_counts(spark: SparkSession, datasets: Sequence[Published]) -> DataFrame:
     """Layer, dataset, kind and current row count of each published dataset."""
     parts = [spark.table(f"{d.layer}.{d.name}").agg(F.count(F.lit(1)).alias("row_count"))

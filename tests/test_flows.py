@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from cabworks.operators.conform import conform_schema
 from cabworks.plans import cleaning, flows, modelling
 from cabworks.plans.context import Deployment
+from cabworks.plans.lake import Lake
+from cabworks.sources.catalog import publish
 from cabworks.schema import BRONZE_COLUMNS, TRIP_COLUMNS, TRIP_KEY_COLUMNS
 
 
@@ -38,3 +40,33 @@ def test_trip_keys_are_unique_on_the_tables(spark, sf_mid):
     groups = keys.groupBy(*TRIP_KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n"), F.max("dedup_seq").alias("m"),
                                                 F.countDistinct("dedup_seq").alias("d"))
     assert groups.where((F.col("n") != F.col("m")) | (F.col("n") != F.col("d"))).count() == 0
+
+
+def test_publishing_twice_changes_nothing(spark, sf_small):
+    first = {(r.layer, r.dataset): (r.kind, r.row_count)
+             for r in flows.layer_publication(spark, sf_small).collect()}
+    assert len(first) == 9
+    assert first[("gold", "stg_trips")][0] == "view"
+    assert first[("gold", "fct_trips")][1] == first[("silver", "trips")][1]
+    location = spark.sql("DESCRIBE TABLE EXTENDED silver.trips").where("col_name = 'Location'").first()
+    tables = sorted(t.name for db in ("bronze", "silver", "gold") for t in spark.catalog.listTables(db))
+    # Publishing the same lake again creates nothing new.
+    lake_root = location.data_type.rsplit("/silver/", 1)[0].removeprefix("file:")
+    publish(spark, flows.layer_datasets(Lake(spark, lake_root)))
+    assert sorted(t.name for db in ("bronze", "silver", "gold") for t in spark.catalog.listTables(db)) == tables
+    # Publishing another lake points the names at it.
+    again = {(r.layer, r.dataset): (r.kind, r.row_count)
+             for r in flows.layer_publication(spark, sf_small).collect()}
+    assert again == first
+    moved = spark.sql("DESCRIBE TABLE EXTENDED silver.trips").where("col_name = 'Location'").first()
+    assert moved.data_type != location.data_type
+
+
+def test_period_resolution():
+    import datetime as dt
+
+    from cabworks.plans.loading import resolve_period
+    assert resolve_period("2024-08", "2024-09") == "2024-08"
+    assert resolve_period(None, "2024-09") == "2024-09"
+    assert resolve_period(None, None, dt.date(2025, 1, 15)) == "2024-12"
+    assert resolve_period(None, None, dt.date(2025, 7, 1)) == "2025-06"
