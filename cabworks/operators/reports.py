@@ -342,3 +342,13 @@ def redelivery_changes(delivered: DataFrame, loaded: DataFrame, columns: Sequenc
                         F.sum(F.greatest(F.col("d") - F.col("b"), F.lit(0))).cast("bigint").alias("added_rows"),
                         F.sum(F.greatest(F.col("b") - F.col("d"), F.lit(0))).cast("bigint").alias("removed_rows"),
                         F.sum(F.least("d", "b")).cast("bigint").alias("unchanged_rows")))
+
+
+def zone_hour_demand(silver: DataFrame) -> DataFrame:
+    """Valid trips, valid revenue and mean duration per month, pickup zone and hour."""
+    return (valid_trips(silver)
+            .groupBy("pickup_year_month", "pu_location_id",
+                     F.hour("tpep_pickup_datetime").alias("pickup_hour"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.sum("valid_revenue").alias("total_valid_revenue"),
+                 F.avg("trip_duration_minutes").alias("avg_duration_minutes")))

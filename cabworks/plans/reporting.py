@@ -166,3 +166,8 @@ def redelivered_file_changes(spark: SparkSession, folder: str) -> DataFrame:
     delivered = delivered.join(bounded_broadcast(held), F.col("source_file") == F.col("_f"),
                                "left_semi")
     return reports.redelivery_changes(delivered, bronze, TRIP_COLUMNS)
+
+
+def zone_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips, valid revenue and mean duration per month, pickup zone and hour of day."""
+    return reports.zone_hour_demand(Deployment(spark, folder).silver())
