@@ -241,18 +241,25 @@ def layer_publication(spark: SparkSession, folder: str) -> DataFrame:
     return published_counts(spark, datasets)
 
 
-def silver_database_copy(spark: SparkSession, folder: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Serving-table rows of one period after copying it in (delete, then append).
-
-    The serving store is an embedded Derby database inside the workspace, so
-    no server is involved; any JDBC URL works the same way.
+def silver_database_copy(spark: SparkSession, folder: str, period: str = DEFAULT_PERIOD,
+                         url: str | None = None, table: str = "SILVER_TRIPS",
+                         properties: dict[str, str] | None = None) -> DataFrame:
+    """Serving-table rows of one period after copying it in twice (delete, then append).
+
+    ``url`` names the serving database. Without it an embedded Derby database
+    is created inside the job's working folder, which needs no server but is
+    local to this machine, so it is for local runs only.
     """
     from cabworks.sources.jdbc import JdbcTable
     d, lake = _setup(spark, folder, "silver-database-copy")
-    local_root = lake.root.removeprefix("file:")
-    spark.sparkContext._jvm.java.lang.System.setProperty(
-        "derby.stream.error.file", f"{local_root}/derby.log")
-    target = JdbcTable(url=f"jdbc:derby:{local_root}/serving;create=true", table="SILVER_TRIPS")
+    if url is None:
+        if not lake.root.startswith(("file:", "/")):
+            raise ValueError("an embedded serving database needs a local working folder; pass url")
+        local_root = lake.root.removeprefix("file:")
+        spark.sparkContext._jvm.java.lang.System.setProperty(
+            "derby.stream.error.file", f"{local_root}/derby.log")
+        url = f"jdbc:derby:{local_root}/serving;create=true"
+    target = JdbcTable(url=url, table=table, properties=dict(properties or {}))
     loading.clean_period(lake, d, period, serving=target)
     loading.clean_period(lake, d, period, serving=target)
     out = target.read(spark, push_down=False).where(F.col("pickup_year_month") == period)
