@@ -70,3 +70,19 @@ def test_period_resolution():
     assert resolve_period(None, "2024-09") == "2024-09"
     assert resolve_period(None, None, dt.date(2025, 1, 15)) == "2024-12"
     assert resolve_period(None, None, dt.date(2025, 7, 1)) == "2025-06"
+
+
+def test_skew_safe_numbering_on_the_tables(spark, sf_mid):
+    from cabworks.operators import star
+    d = Deployment(spark, sf_mid)
+    silver = d.silver().cache()
+    plain = star.occurrence_number(silver, hot_group_rows=None)
+    one_bucket = star.occurrence_number(silver, hot_group_rows=1)
+    assert one_bucket.exceptAll(plain).count() == 0 and plain.exceptAll(one_bucket).count() == 0
+    split = star.occurrence_number(silver, hot_group_rows=1, bucket_rows=1)
+    assert split.count() == silver.count()
+    groups = split.groupBy(*TRIP_KEY_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n"), F.max("dedup_seq").alias("m"), F.countDistinct("dedup_seq").alias("k"))
+    assert groups.where((F.col("n") != F.col("m")) | (F.col("n") != F.col("k"))).count() == 0
+    rows_without_seq = split.drop("dedup_seq")
+    assert rows_without_seq.exceptAll(silver).count() == 0 and silver.exceptAll(rows_without_seq).count() == 0
