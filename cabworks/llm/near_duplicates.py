@@ -1,19 +1,23 @@
 """Near duplicates: a similarity join of word-shingle sets by pivots.
 
-Jaccard distance is a metric, so distances to a pivot document tell which other
-documents can't be near each other: two whose distances to it differ by more than
-the threshold. Unrelated texts are all at distance 1, where this tells nothing, so
-documents are first dealt into rooms in which texts are alike. A room holds the
-documents that agree in the smallest hashes of their sets under some random orders.
-With 48 orders of 5, two sets at similarity 0.85 miss each other in every room with
-a probability below 1e-12.
+How many shingles two sets don't share is a metric, so distances to a pivot document
+tell which other documents can't be near each other. Unrelated texts are about equally
+far from everything, where this tells nothing, so documents are first dealt into rooms
+in which texts are alike. A room holds the documents that agree in the smallest hashes
+of their sets under some random orders. With 48 orders of 5, two sets at similarity
+0.85 miss each other in every room with a probability below 1e-12.
+
+Every document carries a parity sketch: 512 bits, each telling whether an even or odd
+number of its shingles fell there. Sketches never differ in more bits than the sets do
+in shingles, so they rule out pairs without a look at the sets.
 
 In each room one pivot is compared with all documents. Then, round by round, more
 pivots are drawn, sixteen times as many each time, and compared only with documents
-that are not yet connected to them and that the triangle inequality doesn't rule
-out. A room is settled when it is connected or all its documents have been pivots.
-So a group of thousands of near copies costs a few comparisons for each copy, and
-no link between different components is missed. Every comparison is exact.
+that are not yet connected to them and that neither the triangle inequality nor the
+sketches rule out. A room is settled when it is connected or all its documents have
+been pivots. So a group of thousands of near copies takes a few comparisons for each
+copy, and no link between different components is missed. Links are verified on the
+whole sets.
 """
 
 from __future__ import annotations
@@ -36,6 +40,9 @@ MORE_PIVOTS = 16
 #: Rows of (id, hash) sent to all tasks at most; beyond it texts are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
+SKETCH_WORDS = 8
+SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
+
 _ORDERS = mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64))
 _MASKS, _FACTORS = _ORDERS[::2], _ORDERS[1::2] | np.uint64(1)
 
@@ -50,17 +57,26 @@ def room_keys(sets: list[np.ndarray]) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """64 * SKETCH_WORDS parities for each set, none empty."""
+    hashes, begins = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
+    bits = np.uint64(1) << (hashes & np.uint64(63))
+    word = (hashes >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == w, bits, np.uint64(0)), begins)
+                     for w in range(SKETCH_WORDS)], axis=1).view(np.int64)
+
+
 def _fingerprints(width: int):
-    @F.pandas_udf("n_shingles long, set_id binary, rooms array<long>")
+    @F.pandas_udf("n_shingles long, set_id binary, rooms array<long>, sketch array<long>")
     def fingerprints(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for block in in_blocks(texts.tolist()):
             sets = shingle_sets(block, width)
             full = [s for s in sets if len(s)]
-            keys = iter(room_keys(full) if full else ())
-            rows.extend((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), next(keys)) if len(s)
-                        else (0, None, None) for s in sets)
-        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "rooms"])
+            marks = zip(room_keys(full), parity_sketches(full)) if full else iter(())
+            rows.extend((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), *next(marks)) if len(s)
+                        else (0, None, None, None) for s in sets)
+        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "rooms", "sketch"])
 
     return fingerprints
 
@@ -73,6 +89,12 @@ def _sets_of(width: int):
     return sets
 
 
+def _differing(one, other):
+    """Bits in which two sketches differ; each argument gives a column by its name."""
+    bits = [F.bit_count(one(c).bitwiseXOR(other(c))) for c in SKETCH]
+    return sum(bits[1:], bits[0])
+
+
 def _compared(pairs: DataFrame, sets: DataFrame, stage: Stage) -> DataFrame:
     """Pairs (a, b) with the sizes of their sets' intersection and union."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
@@ -102,12 +124,16 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     # Equal sets are one node from here on.
     nodes = stage.write(documents.where("n_shingles > 0").dropDuplicates(["set_id"])
                         .withColumn("node", F.monotonically_increasing_id()))
-    in_rooms = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("rooms").alias("room"))
-    order = F.struct(F.xxhash64("node"), F.col("node"))
-    rooms = (in_rooms.groupBy("room").agg(F.count(F.lit(1)).alias("members"), F.min(order).alias("first"))
-             .where("members > 1").select("room", "members", F.col("first.node").alias("pivot")))
-    members = stage.write(in_rooms.join(stage.write(rooms), "room").withColumn(
-        "rank", F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2.0**40 * F.col("members")))
+    in_rooms = nodes.select("node", F.col("n_shingles").alias("n"), *[F.get("sketch", F.lit(i)).alias(c) for i, c in enumerate(SKETCH)],
+                            F.explode("rooms").alias("room"))
+    in_order = F.struct(F.xxhash64("node"), "node", "n", *SKETCH)
+    rooms = (in_rooms.select("room", in_order.alias("document")).groupBy("room")
+             .agg(F.count(F.lit(1)).alias("members"), F.min("document").alias("pivot")).where("members > 1"))
+    members = stage.write(
+        in_rooms.join(stage.write(rooms), "room")
+        .withColumn("far", _differing(lambda c: F.col(c), lambda c: F.col(f"pivot.{c}")))
+        .withColumn("rank", F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2.0**40 * F.col("members"))
+        .select("room", "members", "node", "n", *SKETCH, "far", "rank", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n")))
 
     texts = docs.withColumn("row_key", row_key()).select("doc_id", "row_key", "text")
     wanted = stage.write(members.select("node").distinct().join(nodes.select("node", "doc_id", "row_key"), "node"))
@@ -117,12 +143,11 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
                        .dropDuplicates(["node"]).select("node", _sets_of(width)(F.col("text")).alias("shingles")))
 
     linked = F.col("common") * 100 >= F.col("either") * percent
-    sizes_fit = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    first = _compared(members.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(),
-                      sets, stage)
+    # A link allows so many differing shingles for the sizes of both sets.
+    allowed = lambda differing, a, b: differing * (100 + percent) <= (a + b) * (100 - percent)
+    first = _compared(members.where((F.col("node") != F.col("pivot")) & allowed(F.col("far"), F.col("n"), F.col("pivot_n")))
+                      .select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, stage)
     roots = connected_components(first.where(linked), stage)
-    apart = first.select(F.col("a").alias("node"), F.col("b").alias("pivot"), (1 - F.col("common") / F.col("either")).alias("far"))
-    members = stage.write(members.join(apart, ["node", "pivot"], "left").fillna(0.0, ["far"]))
 
     done, pivots = 0, MORE_PIVOTS
     while True:
@@ -134,8 +159,10 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
             break
         left = members_left.where(F.col("rank") >= done).alias("x")
         chosen = members_left.where((F.col("rank") >= done) & (F.col("rank") < pivots)).alias("p")
-        near = (F.col("x.root") != F.col("p.root")) & sizes_fit(F.col("x.n"), F.col("p.n")) & (
-            F.abs(F.col("x.far") - F.col("p.far")) <= 1 - percent / 100 + 1e-9)
+        fits = lambda differing: allowed(differing, F.col("x.n"), F.col("p.n"))
+        near = ((F.col("x.root") != F.col("p.root")) & fits(F.abs(F.col("x.n") - F.col("p.n")))
+                & fits(F.abs(F.col("x.far") - F.col("p.far")))
+                & fits(_differing(lambda c: F.col(f"x.{c}"), lambda c: F.col(f"p.{c}"))))
         pairs = left.join(chosen, F.col("x.room") == F.col("p.room")).where(near).select(
             F.least("x.node", "p.node").alias("a"), F.greatest("x.node", "p.node").alias("b")).distinct()
         found = _compared(pairs, sets, stage).where(linked)
@@ -149,7 +176,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
 
     group_of = stage.write(nodes.select("node", F.col("set_id").alias("_set")).join(roots, "node", "left")
                            .select("_set", F.coalesce("root", "node").alias("group")))
-    grouped = stage.write(documents.drop("rooms").join(group_of, F.col("set_id") == F.col("_set"), "left").drop("_set", "set_id"))
+    grouped = stage.write(documents.drop("rooms", "sketch").join(group_of, F.col("set_id") == F.col("_set"), "left").drop("_set", "set_id"))
     lowest = stage.write(grouped.where("group is not null").groupBy(F.col("group").alias("_group")).agg(
         F.min("doc_id").alias("component_id"),
         F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key"))).alias("keep")))
