@@ -124,16 +124,18 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     # Equal sets are one node from here on.
     nodes = stage.write(documents.where("n_shingles > 0").dropDuplicates(["set_id"])
                         .withColumn("node", F.monotonically_increasing_id()))
-    in_rooms = nodes.select("node", F.col("n_shingles").alias("n"), *[F.get("sketch", F.lit(i)).alias(c) for i, c in enumerate(SKETCH)],
-                            F.explode("rooms").alias("room"))
-    in_order = F.struct(F.xxhash64("node"), "node", "n", *SKETCH)
-    rooms = (in_rooms.select("room", in_order.alias("document")).groupBy("room")
-             .agg(F.count(F.lit(1)).alias("members"), F.min("document").alias("pivot")).where("members > 1"))
+    in_rooms = nodes.select("node", F.explode("rooms").alias("room"))
+    rooms = (in_rooms.groupBy("room").agg(F.count(F.lit(1)).alias("members"), F.min(F.struct(F.xxhash64("node"), "node")).alias("first"))
+             .where("members > 1").select("room", "members", F.col("first.node").alias("pivot")))
+    shared = stage.write(in_rooms.join(stage.write(rooms), "room"))
+    # Sketches join only now, when most documents have turned out to be alone in their rooms.
+    sketches = nodes.select("node", F.col("n_shingles").alias("n"), *[F.get("sketch", F.lit(i)).alias(c) for i, c in enumerate(SKETCH)])
+    of_pivot = sketches.select(F.col("node").alias("pivot"), F.struct("n", *SKETCH).alias("other"))
     members = stage.write(
-        in_rooms.join(stage.write(rooms), "room")
-        .withColumn("far", _differing(lambda c: F.col(c), lambda c: F.col(f"pivot.{c}")))
+        shared.join(sketches, "node").join(of_pivot, "pivot")
+        .withColumn("far", _differing(lambda c: F.col(c), lambda c: F.col(f"other.{c}")))
         .withColumn("rank", F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2.0**40 * F.col("members"))
-        .select("room", "members", "node", "n", *SKETCH, "far", "rank", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n")))
+        .select("room", "members", "node", "n", *SKETCH, "far", "rank", "pivot", F.col("other.n").alias("pivot_n")))
 
     texts = docs.withColumn("row_key", row_key()).select("doc_id", "row_key", "text")
     wanted = stage.write(members.select("node").distinct().join(nodes.select("node", "doc_id", "row_key"), "node"))
