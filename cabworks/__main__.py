@@ -44,7 +44,8 @@ def main(argv: list[str] | None = None) -> None:
                                            raise_on_failure=args.fail_on_check)
         result = [r.asDict() for r in report.collect()]
     else:
-        lake.indicators.read().orderBy("vendor_id", "year_month").show(1000, truncate=False)
+        for row in lake.indicators.read().orderBy("vendor_id", "year_month").toLocalIterator():
+            print(json.dumps(row.asDict(), default=str))
         return
     print(json.dumps(result, indent=2, default=str))
 

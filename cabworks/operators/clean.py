@@ -8,12 +8,13 @@ whole chain runs in one scan stage; the payment lookup is a broadcast side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabworks.functions import (duration_minutes, file_period, in_period,
-                                month_start_literal, next_period, period_label,
+from cabworks.functions import (duration_minutes, file_period, in_period, month_start_literal, next_period, period_label,
                                 period_number, period_to_int)
 from cabworks.operators.conform import conform_schema
 from cabworks.operators.joins import bounded_broadcast
@@ -24,11 +25,6 @@ PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 
 
-def file_name_for(period: str, prefix: str = "trips_") -> str:
-    """Landed file name of a period."""
-    return f"{prefix}{period}.parquet"
-
-
 def pickup_in_row_period(period_col: str | Column, pickup: str = PICKUP) -> Column:
     """Pickup present and in the row's own period (``'YYYY-MM'`` column)."""
     p = F.col(period_col) if isinstance(period_col, str) else period_col
@@ -43,23 +39,26 @@ def coarse_period_bounds(periods: Sequence[str], pickup: str = PICKUP) -> Column
 
 
 def listed_periods_condition(periods: Sequence[str], file_col: str = "source_file",
-                             pickup: str = PICKUP) -> Column:
+                             pickup: str = PICKUP, files: Sequence[str] | None = None) -> Column:
     """Row in one of the listed periods' files with its pickup in that period.
 
-    An OR of (file name, literal month range) pairs: plain comparisons that
-    run inside generated code and reach the Parquet scan, with a covering
-    range and the file list added for row-group skipping.
+    With the names of the periods' ``files``, the test is an OR of (file name,
+    literal month range) pairs, which reach the Parquet scan. Without, a row's
+    period is read off the end of its file name (``2024-07.parquet``). What comes
+    before the period in a name doesn't matter.
     """
-    per_file = None
-    for p in sorted(set(periods)):
-        one = (F.col(file_col) == F.lit(file_name_for(p))) & in_period(pickup, p)
-        per_file = one if per_file is None else per_file | one
-    return (F.col(file_col).isin([file_name_for(p) for p in periods])
-            & coarse_period_bounds(periods, pickup) & per_file)
+    covering = coarse_period_bounds(periods, pickup)
+    ending = slice(-len("2024-07.parquet"), -len(".parquet"))
+    if not files:
+        period = F.substring(file_col, ending.start, len("2024-07"))
+        return period.isin(list(periods)) & covering & pickup_in_row_period(period, pickup)
+    pairs = [(F.col(file_col) == F.lit(f)) & in_period(pickup, f[ending]) for f in sorted(set(files))]
+    return F.col(file_col).isin(list(files)) & covering & reduce(or_, pairs)
 
 
 def period_filter(raw: DataFrame, periods: Sequence[str] | None = None,
-                  file_col: str = "source_file", pickup: str = PICKUP) -> DataFrame:
+                  file_col: str = "source_file", pickup: str = PICKUP,
+                  files: Sequence[str] | None = None) -> DataFrame:
     """Keep rows whose pickup lies in the month of the file they arrived in.
 
     NULL pickups are dropped. With ``periods`` given, only those periods'
@@ -67,7 +66,7 @@ def period_filter(raw: DataFrame, periods: Sequence[str] | None = None,
     otherwise each row's period is taken from its file name.
     """
     if periods:
-        return raw.where(listed_periods_condition(periods, file_col, pickup))
+        return raw.where(listed_periods_condition(periods, file_col, pickup, files))
     return raw.where(pickup_in_row_period(file_period(file_col), pickup))
 
 
@@ -124,14 +123,15 @@ def clean_conformed(rows: DataFrame, lookup: DataFrame, period_col: str = "sourc
 
 
 def clean_landed(raw: DataFrame, lookup: DataFrame, periods: Sequence[str] | None = None,
-                 lookup_rows: int | None = None) -> DataFrame:
+                 lookup_rows: int | None = None,
+                 files: Sequence[str] | None = None) -> DataFrame:
     """Silver rows straight from raw landed rows (provider names, ``source_file``).
 
     With ``periods`` the period test is the per-file literal ranges of
     ``period_filter``; without, each row's period comes from its file name.
     """
     if periods:
-        kept = conform_schema(period_filter(raw, periods), keep=("source_file",))
+        kept = conform_schema(period_filter(raw, periods, files=files), keep=("source_file",))
         return enrich_and_label(kept, lookup, lookup_rows)
     conformed = (conform_schema(raw, keep=("source_file",))
                  .withColumn("source_year_month", file_period("source_file")))

@@ -50,7 +50,7 @@ class Deployment:
         """Silver rows of the listed periods (default: every landed period)."""
         periods = list(periods) if periods is not None else self.landed_periods
         return clean.clean_landed(self.landing.rows, self.lookup, periods,
-                                  lookup_rows=self.lookup_rows)
+                                  lookup_rows=self.lookup_rows, files=self.landing.files_of(periods))
 
     def silver_from_bronze(self, bronze: DataFrame) -> DataFrame:
         """Silver of bronze rows, each cleaned for its own load period."""

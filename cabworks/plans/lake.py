@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import types as T
@@ -44,5 +45,15 @@ class Lake:
         """Replace a small whole table and return it read back."""
         return write_table(df, self.path(layer, name))
 
+    def has_whole(self, layer: str, name: str) -> bool:
+        """Whether a whole table is there; a stopped write may have left an empty folder."""
+        try:
+            self.read_whole(layer, name)
+            return True
+        except AnalysisException as exc:
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
+
     def read_whole(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))

@@ -63,7 +63,9 @@ def ingest_landed(lake: Lake, landing: Landing, force: bool = False) -> dict[str
     names = files_to_ingest(lake, landing, force)
     if not names:
         return {}
-    periods = {n: p for n in names if (p := _period_of(n))}
+    periods = {n: _period_of(n) for n in names}
+    if nameless := [n for n, p in periods.items() if p is None]:
+        raise ValueError(f"no period in the names of landed files: {', '.join(nameless)}")
     rows = to_bronze_rows(landing.files_rows(list(periods)))
     lake.bronze.replace_periods(enforce_not_null(rows, BRONZE_REQUIRED),
                                 sorted(set(periods.values())))
@@ -118,8 +120,12 @@ def clean_period(lake: Lake, deployment: Deployment, period: str,
 
 
 def backfill(lake: Lake, deployment: Deployment, periods: Sequence[str] | None = None) -> dict:
-    """Clean several periods in one job, each row against its own file's period."""
+    """Clean several periods in one job, each row against its own file's period.
+
+    Fails before anything is written when a period's file has not landed.
+    """
     periods = list(periods) if periods is not None else deployment.landed_periods
+    deployment.landing.require_all_landed(periods)
     return write_silver(lake, deployment.silver(periods), periods)
 
 
@@ -139,10 +145,11 @@ def build_dimensions(lake: Lake, deployment: Deployment,
     exactly one period, so the date dimension keeps its rows of the other
     periods and takes the listed periods' dates anew; vendors come from the
     per-period vendor table, whose listed periods are replaced. The result
-    equals a full rebuild. Each dimension is replaced whole.
+    equals a full rebuild. Each dimension is replaced whole. If an earlier write
+    of the date dimension was stopped and left none, all of silver is read again.
     """
     silver = lake.silver.read()
-    if periods is None or not lake.fact.exists():
+    if periods is None or not lake.fact.exists() or not lake.has_whole("gold", "dim_date"):
         scoped, periods = silver, None
     else:
         scoped = silver.where(F.col("pickup_year_month").isin(list(periods)))
@@ -180,6 +187,8 @@ def load_fact(lake: Lake, silver_batch: DataFrame, dims: dict[str, DataFrame],
         batch = batch.where(F.col("pickup_year_month") == period)
     fact = star.fact_trips(batch, dims["dim_date"], dims["dim_payment_type"],
                            hot_group_rows=hot_group_rows)
+    # Partitions follow the periods and their sizes, so files do too.
+    fact = fact.hint("rebalance", "pickup_year_month")
     if full_refresh or not lake.fact.exists():
         lake.fact.overwrite_all(fact)
     elif period is not None:
@@ -236,15 +245,18 @@ def run_check_suite(lake: Lake, deployment: Deployment, raise_on_failure: bool =
                     periods: Sequence[str] | None = None) -> DataFrame:
     """Run the declared checks and store the report.
 
-    With ``periods`` the fact checks read only those fact partitions: a trip
-    key hashes the pickup time, so keys of different periods never collide,
-    and earlier periods were checked when they were loaded.
+    With ``periods`` the key, NULL and range checks read only those fact
+    partitions: a trip key hashes the pickup time, so keys of different periods
+    never collide, and earlier periods were checked when they were loaded.
+    Relationships are checked over the whole fact, because a changed dimension
+    can leave rows of any period without their member.
     """
     built = star_from_lake(lake, deployment.lookup)
     if periods is not None:
         built = Star(lookup=built.lookup, dim_date=built.dim_date, dim_vendor=built.dim_vendor,
                      dim_payment_type=built.dim_payment_type,
-                     fact=built.fact.where(F.col("pickup_year_month").isin(list(periods))))
+                     fact=built.fact.where(F.col("pickup_year_month").isin(list(periods))),
+                     whole_fact=built.fact)
     report = lake.write_whole("gold", "check_report", check_suite(built))
     if raise_on_failure and report.where(~F.col("passed")).limit(1).count():
         raise ChecksFailed("data checks failed; see the check report")

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 #: session zone, but instants such as ``ingested_at`` print in UTC.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # A value that doesn't fit its column fails the job instead of turning NULL.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

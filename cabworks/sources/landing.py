@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabworks.functions import FILE_PERIOD_PATTERN, base_name, file_period
-from cabworks.operators.clean import file_name_for
 from cabworks.operators.conform import conform_schema
 
 
@@ -57,11 +56,24 @@ class Landing:
         return sorted(r.p for r in rows)
 
     def require_landed(self, period: str) -> str:
-        """The file name of ``period``; fails when that file is not listed."""
-        name = file_name_for(period)
-        if self.listing.where(F.col("file_name") == name).limit(1).count() == 0:
-            raise FileNotLanded(f"{name} has not landed")
-        return name
+        """The listed file of ``period``, whatever its prefix; fails when there isn't exactly one."""
+        names = self.files_of([period])
+        if not names:
+            raise FileNotLanded(f"no file of {period} has landed")
+        if len(names) > 1:
+            raise ValueError(f"several files of {period} have landed: {', '.join(names)}")
+        return names[0]
+
+    def files_of(self, periods: Sequence[str]) -> list[str]:
+        """Names of the listed files of some periods (one small row per file)."""
+        rows = self.listing.where(file_period("file_name").isin(list(periods))).select("file_name").distinct().collect()
+        return sorted(r.file_name for r in rows)
+
+    def require_all_landed(self, periods: Sequence[str]) -> None:
+        """Fail when a file of any of the periods is not listed."""
+        missing = sorted(set(periods) - set(self.landed_periods()))
+        if missing:
+            raise FileNotLanded(f"no file has landed of {', '.join(missing)}")
 
     def period_rows(self, period: str) -> DataFrame:
         """Every raw row of the period's file, unfiltered; fails if not landed."""

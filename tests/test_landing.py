@@ -40,3 +40,36 @@ def test_folder_with_type_drift_and_missing_columns(spark):
     # Conformed rows use the conformed names; the period filter drops the June stray.
     kept = clean.period_filter(landing.rows, ["2024-07", "2025-01"])
     assert kept.count() == 2
+
+
+def test_any_prefix_gives_the_same_rows(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from cabworks.plans.context import Deployment
+
+    deployment = Deployment(spark, sf_small)
+    expected = deployment.silver(["2024-07", "2024-09"]).count()
+    renamed = lambda df, c: df.withColumn(c, F.replace(c, F.lit("trips_"), F.lit("yellow_tripdata_")))
+    deployment.landing.rows = renamed(deployment.landing.rows, "source_file")
+    deployment.landing.listing = renamed(deployment.landing.listing, "file_name")
+    assert deployment.silver(["2024-07", "2024-09"]).count() == expected > 0
+    assert deployment.landing.require_landed("2024-07") == "yellow_tripdata_2024-07.parquet"
+
+
+def test_backfill_of_a_missing_file_leaves_silver_alone(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from cabworks.plans import loading
+    from cabworks.plans.context import Deployment
+    from cabworks.plans.lake import Lake
+
+    lake, deployment = Lake(spark, tempfile.mkdtemp(prefix="run-")), Deployment(spark, sf_small)
+    loading.backfill(lake, deployment, ["2024-07"])
+    before = lake.silver.read().count()
+    deployment = Deployment(spark, sf_small)
+    deployment.landing.listing = deployment.landing.listing.where(F.col("file_name") != "trips_2024-07.parquet")
+    with pytest.raises(FileNotLanded):
+        loading.backfill(lake, deployment, ["2024-07", "2024-09"])
+    assert lake.silver.read().count() == before > 0
+    loading.backfill(lake, deployment, ["2025-04"])  # landed, but without rows
+    assert lake.silver.read().count() == before
