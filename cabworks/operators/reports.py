@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabworks.functions import (file_period, is_weekend, period_label,
+from cabworks.functions import (date_key, day_name, file_period, is_weekend, period_label,
                                 period_number, period_to_int)
 from cabworks.operators.joins import bounded_broadcast
 from cabworks.schema import TRIP_KEY_COLUMNS
@@ -227,18 +227,18 @@ def payment_mix(fact: DataFrame, payments: DataFrame) -> DataFrame:
                        "trips", "valid_trips", "total_valid_revenue"))
 
 
-def daily_trip_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Trips per pickup day with the date dimension's calendar attributes."""
-    agg = (fact.groupBy("date_id")
-               .agg(F.count(F.lit(1)).alias("trips"),
-                    F.count_if(F.col("is_valid_trip")).alias("valid_trips"),
-                    F.count_if(F.col("is_anomaly")).alias("anomalous_trips"),
-                    F.sum(F.when(F.col("is_valid_trip"), F.col("valid_revenue")))
-                     .alias("total_valid_revenue")))
-    cal = bounded_broadcast(dates.select("date_id", "date_day", "day_of_week", "is_weekend"))
-    return (agg.join(cal, "date_id", "left")
-               .select("date_id", "date_day", "day_of_week", "is_weekend", "trips",
-                       "valid_trips", "anomalous_trips", "total_valid_revenue"))
+def daily_trip_summary(silver: DataFrame) -> DataFrame:
+    """Trips per pickup day with the day's calendar attributes, from one scan."""
+    day = F.col("pickup_date")
+    agg = (silver.where(day.isNotNull()).groupBy(day)
+                 .agg(F.count(F.lit(1)).alias("trips"),
+                      F.count_if(F.col("is_valid_trip")).alias("valid_trips"),
+                      F.count_if(F.col("is_anomaly")).alias("anomalous_trips"),
+                      F.sum(F.when(F.col("is_valid_trip"), F.col("valid_revenue")))
+                       .alias("total_valid_revenue")))
+    return agg.select(date_key(day).alias("date_id"), day.alias("date_day"),
+                      day_name(day).alias("day_of_week"), is_weekend(day).alias("is_weekend"),
+                      "trips", "valid_trips", "anomalous_trips", "total_valid_revenue")
 
 
 def run_counters(silver: DataFrame, periods: Sequence[str]) -> DataFrame:

@@ -23,9 +23,9 @@ UNKNOWN_VENDOR = "Unknown vendor"
 # The payment dimension's member for codes outside the lookup.
 UNKNOWN_PAYMENT = (-1, "Unknown", False)
 
-#: A repeated-trip group above this many rows is numbered by the skew-safe plan.
+#: A repeated-trip group of about this many rows or more is numbered by several tasks.
 DEFAULT_HOT_GROUP_ROWS = 1_000_000
-#: Rows per window task inside a hot group: it is split into ceil(n / this) buckets.
+#: Rows per window task inside a hot group: it is split into ceil(n / this) ranges.
 DEFAULT_BUCKET_ROWS = 1_000_000
 #: Rows regenerated per task when a group of exact copies is expanded.
 COPY_CHUNK_ROWS = 100_000
@@ -67,8 +67,13 @@ def dim_payment_type(lookup: DataFrame) -> DataFrame:
     return lookup.select(*PAYMENT_SCHEMA.fieldNames()).unionByName(unknown)
 
 
+def _content_hash(cols: Sequence[str]) -> Column:
+    return F.xxhash64(*cols) if cols else F.lit(0).cast("bigint")
+
+
 def _order(cols: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in cols]
+    """Rows by the hash of these columns, and by the columns where hashes are equal."""
+    return [_content_hash(cols), *[F.col(c).asc_nulls_last() for c in cols]]
 
 
 def _null_safe_on(left: str, right: str, cols: Sequence[str]) -> Column:
@@ -81,24 +86,18 @@ def _null_safe_on(left: str, right: str, cols: Sequence[str]) -> Column:
 
 def hot_groups(df: DataFrame, group_cols: Sequence[str], hot_group_rows: int,
                seed: int = 17) -> DataFrame:
-    """Groups with more than ``hot_group_rows`` rows, with their exact size ``_rows``.
-
-    A seeded sample names candidates (a group at the threshold is expected
-    to show ``DETECTION_SAMPLE_ROWS`` sampled rows, so one is missed with
-    vanishing probability); the candidates' exact sizes then decide. There
-    are at most ``2 * rows / hot_group_rows`` candidates, so they broadcast.
-    Both small results are checkpointed to the shared checkpoint folder, so
-    the input is scanned once for each and later joins reuse them.
+    """Groups of about ``hot_group_rows`` rows or more, with their estimated size ``_rows``.
+
+    One pass over a seeded sample finds them: a group at the threshold is expected to
+    show ``DETECTION_SAMPLE_ROWS`` rows. The estimate only decides how many tasks number
+    a group, never the numbers. There are at most some ``rows / hot_group_rows`` such
+    groups; they are checkpointed, so later joins don't sample again.
     """
     checkpoint_root(df.sparkSession)
     fraction = min(1.0, DETECTION_SAMPLE_ROWS / max(hot_group_rows, 1))
-    floor = fraction * hot_group_rows / 2
-    candidates = (df.sample(fraction=fraction, seed=seed).groupBy(*group_cols).count()
-                  .where(F.col("count") >= floor).drop("count")).checkpoint()
-    named = df.alias("t").join(bounded_broadcast(candidates).alias("h"),
-                               _null_safe_on("t", "h", group_cols), "left_semi")
-    return (named.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
-                 .where(F.col("_rows") > hot_group_rows)).checkpoint()
+    return (df.sample(fraction=fraction, seed=seed).groupBy(*group_cols)
+            .agg((F.count(F.lit(1)) / fraction).cast("bigint").alias("_rows"))
+            .where(F.col("_rows") > hot_group_rows)).checkpoint()
 
 
 def occurrence_number(df: DataFrame, key_cols: Sequence[str] = TRIP_KEY_COLUMNS,
@@ -107,20 +106,17 @@ def occurrence_number(df: DataFrame, key_cols: Sequence[str] = TRIP_KEY_COLUMNS,
                       bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Number rows 1..n within groups of equal key values; remove nothing.
 
-    NULL equals NULL and NaN equals NaN in a group. Rows of a group are
-    ordered by every other column (NULLs last), so distinct rows get the same
-    numbers on every run and under any partitioning, and exact copies take
-    consecutive numbers. ``scope_col`` (the period, a function of the pickup
-    time) joins the partition key so period filters stay below the window.
-
-    A group of more than ``hot_group_rows`` rows would land in one task under
-    a plain window. Such a group is ordered by (hash bucket of the other
-    columns, other columns) with ceil(n / ``bucket_rows``) buckets, a
-    deterministic function of its content: copies are collapsed by a map-side
-    combined aggregate, each bucket is numbered by its own window task, bucket
-    offsets come from a small aggregate, and copies are expanded again in
-    bounded chunks spread over all tasks. Groups at or below the threshold
-    (all of them in ordinary data) are numbered by the plain window.
+    NULL equals NULL and NaN equals NaN in a group. Rows of a group are ordered by the
+    hash of every other column, then by those columns (NULLs last), so distinct rows get
+    the same numbers on every run and under any partitioning, and exact copies take
+    consecutive numbers. ``scope_col`` (the period, a function of the pickup time) joins
+    the partition key so period filters stay below the window.
+
+    A group of more than ``hot_group_rows`` rows would land in one task under a plain
+    window. Such a group is cut into ceil(n / ``bucket_rows``) ranges of the hash, each
+    numbered by its own task after copies are collapsed by a map-side combined
+    aggregate; copies are expanded again in bounded chunks. Both ways give the same
+    numbers, so a group may cross the threshold without any key changing.
     """
     part = ([scope_col] if scope_col and scope_col not in key_cols else []) + list(key_cols)
     order = [c for c in df.columns if c not in part]
@@ -136,15 +132,25 @@ def occurrence_number(df: DataFrame, key_cols: Sequence[str] = TRIP_KEY_COLUMNS,
     heavy = (df.alias("t").join(hot.alias("h"), on, "inner")
              .select(*[F.col(f"t.{c}").alias(c) for c in df.columns], F.col("h._buckets")))
     numbered_normal = normal.withColumn(out, F.row_number().over(w).cast("int"))
-    return numbered_normal.unionByName(_number_hot_groups(heavy, list(df.columns), part, order, out))
+    return numbered_normal.unionByName(_number_hot_groups(heavy, part, order, out))
+
+
+def _negative_zeros(df: DataFrame, cols: Sequence[str]) -> Column:
+    """Bit i is set where the i-th column is -0.0, which grouping turns into 0.0."""
+    bits = [F.when(F.col(c).cast("string") == "-0.0", F.lit(1 << i)).otherwise(F.lit(0))
+            for i, c in enumerate(cols)]
+    return sum(bits, F.lit(0)).cast("bigint")
 
 
-def _number_hot_groups(rows: DataFrame, cols: list[str], part: list[str], order: list[str],
-                       out: str) -> DataFrame:
-    variants = (rows.groupBy(*cols, "_buckets").agg(F.count(F.lit(1)).alias("_copies"))
-                .withColumn("_b", F.pmod(F.xxhash64(*order), F.col("_buckets"))))
+def _number_hot_groups(rows: DataFrame, part: list[str], order: list[str], out: str) -> DataFrame:
+    cols = [c for c in rows.columns if c != "_buckets"]
+    doubles = [c for c, kind in rows.dtypes if kind in ("double", "float")]
+    share = _content_hash(order) / F.lit(2.0**64) + 0.5
+    variants = (rows.withColumn("_signs", _negative_zeros(rows, doubles))
+                .groupBy(*cols, "_buckets", "_signs").agg(F.count(F.lit(1)).alias("_copies"))
+                .withColumn("_b", F.floor(share * F.col("_buckets"))))
     before = Window.unboundedPreceding, -1
-    local = Window.partitionBy(*part, "_b").orderBy(*_order(order)).rowsBetween(*before)
+    local = Window.partitionBy(*part, "_b").orderBy(*_order(order), "_signs").rowsBetween(*before)
     variants = variants.withColumn("_local", F.coalesce(F.sum("_copies").over(local), F.lit(0)))
     totals = variants.groupBy(*part, "_b").agg(F.sum("_copies").alias("_in_bucket"))
     bucket_offsets = totals.withColumn("_first", F.coalesce(F.sum("_in_bucket").over(
@@ -152,15 +158,18 @@ def _number_hot_groups(rows: DataFrame, cols: list[str], part: list[str], order:
     placed = (variants.alias("t")
               .join(bounded_broadcast(bucket_offsets).alias("h"),
                     _null_safe_on("t", "h", [*part, "_b"]), "inner")
-              .select(*[F.col(f"t.{c}") for c in cols], "t._copies",
+              .select(*[F.col(f"t.{c}") for c in [*cols, "_copies", "_signs", "_b"]],
                       (F.col("h._first") + F.col("t._local")).alias("_offset")))
     chunks = placed.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPY_CHUNK_ROWS))))
-    spread = chunks.repartition(*[F.col(c) for c in part], F.col("_chunk"))
+    # Distinct rows are spread by their range of the hash, copies by their chunk.
+    spread = chunks.repartition(*[F.col(c) for c in part], F.col("_b"), F.col("_chunk"))
     lo = F.col("_offset") + F.col("_chunk") * COPY_CHUNK_ROWS + 1
     hi = F.least(F.col("_offset") + F.col("_copies"), lo + COPY_CHUNK_ROWS - 1)
+    signed = {c: F.when(F.col("_signs").bitwiseAND(F.lit(1 << i)) != 0, F.lit(-0.0))
+              .otherwise(F.col(c)).alias(c) for i, c in enumerate(doubles)}
     return (spread.withColumn(out, F.explode(F.sequence(lo, hi)))
-                  .select(*cols, F.col(out).cast("int").alias(out)))
+                  .select(*[signed.get(c, F.col(c)) for c in cols], F.col(out).cast("int").alias(out)))
 
 
 def key_encoding(cols: Sequence[str], null_token: str = "~", sep: str = "|") -> Column:
@@ -173,7 +182,7 @@ def surrogate_key(cols: Sequence[str] = (*TRIP_KEY_COLUMNS, "dedup_seq")) -> Col
     return F.md5(key_encoding(cols))
 
 
-def fact_trips(silver: DataFrame, dates: DataFrame, payments: DataFrame,
+def fact_trips(silver: DataFrame, dates: DataFrame | None, payments: DataFrame,
                hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
                bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """The trip fact: one row per silver row whose pickup date is in ``dates``.
@@ -181,16 +190,20 @@ def fact_trips(silver: DataFrame, dates: DataFrame, payments: DataFrame,
     Invalid, anomalous and repeated trips are kept. ``payment_type_id`` is the
     dimension key equal to the raw code, or -1 when the code is NULL or
     unknown. The dimensions are small and broadcast after a size check; the
-    occurrence window is the only shuffle.
+    occurrence window is the only shuffle. ``dates`` None stands for the dates of
+    ``silver`` itself: their keys follow from the pickup date, without another scan.
     """
     numbered = occurrence_number(silver, hot_group_rows=hot_group_rows, bucket_rows=bucket_rows)
     keyed = numbered.withColumn("trip_sk", surrogate_key())
-    date_side = bounded_broadcast(dates.select(F.col("date_day").alias("_date_day"), "date_id"))
+    if dates is None:
+        dated = keyed.where(F.col("pickup_date").isNotNull()).withColumn("date_id", date_key("pickup_date"))
+    else:
+        date_side = bounded_broadcast(dates.select(F.col("date_day").alias("_date_day"), "date_id"))
+        dated = keyed.join(date_side, F.col("pickup_date") == F.col("_date_day"), "inner")
     pay_side = bounded_broadcast(payments.select(
         F.col("payment_type").cast("bigint").alias("_payment_code"),
         F.col("payment_type").alias("_payment_key")))
-    return (keyed.join(date_side, F.col("pickup_date") == F.col("_date_day"), "inner")
-                 .join(pay_side, F.col("payment_type") == F.col("_payment_code"), "left")
+    return (dated.join(pay_side, F.col("payment_type") == F.col("_payment_code"), "left")
                  .withColumn("payment_type_id", F.coalesce(F.col("_payment_key"), F.lit(-1)))
                  .select(*FACT_COLUMNS))
 

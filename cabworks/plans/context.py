@@ -65,6 +65,5 @@ class Deployment:
 
     def fact(self, silver: DataFrame, hot_group_rows: int | None = star.DEFAULT_HOT_GROUP_ROWS
              ) -> DataFrame:
-        dims = self.dims(silver)
-        return star.fact_trips(silver, dims["dim_date"], dims["dim_payment_type"],
+        return star.fact_trips(silver, None, star.dim_payment_type(self.lookup),
                                hot_group_rows=hot_group_rows)

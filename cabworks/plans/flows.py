@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabworks.operators import checks, reports, star
+from cabworks.operators import checks, reports
 from cabworks.operators.conform import to_bronze_rows
 from cabworks.plans import loading
 from cabworks.plans.context import DEFAULT_PERIOD, Deployment
@@ -199,8 +199,7 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per period in bronze (all landed rows), silver and the fact."""
     d = Deployment(spark, folder)
     silver = d.silver()
-    dims = d.dims(silver)
-    fact = star.fact_trips(silver, dims["dim_date"], dims["dim_payment_type"], hot_group_rows=None)
+    fact = d.fact(silver, hot_group_rows=None)
     return reports.layer_counts({
         "bronze": (to_bronze_rows(d.landing.rows), "source_year_month"),
         "silver": (silver, "pickup_year_month"),

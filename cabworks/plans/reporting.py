@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabworks.operators import reports, star
+from cabworks.operators import demand, profile, reports, star
 from cabworks.operators.joins import bounded_broadcast
 from cabworks.operators import conform
 from cabworks.plans.context import Deployment
@@ -118,18 +118,12 @@ def payment_mix_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and valid revenue per month and payment key, unknown member included."""
     d = Deployment(spark, folder)
     silver = d.silver()
-    dims = d.dims(silver)
-    fact = star.fact_trips(silver, dims["dim_date"], dims["dim_payment_type"], hot_group_rows=None)
-    return reports.payment_mix(fact, dims["dim_payment_type"])
+    return reports.payment_mix(d.fact(silver, hot_group_rows=None), star.dim_payment_type(d.lookup))
 
 
 def daily_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per pickup day with the date dimension's attributes."""
-    d = Deployment(spark, folder)
-    silver = d.silver()
-    dims = d.dims(silver)
-    fact = star.fact_trips(silver, dims["dim_date"], dims["dim_payment_type"], hot_group_rows=None)
-    return reports.daily_trip_summary(fact, dims["dim_date"])
+    return reports.daily_trip_summary(Deployment(spark, folder).silver())
 
 
 def run_counters(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,3 +165,24 @@ def redelivered_file_changes(spark: SparkSession, folder: str) -> DataFrame:
 def zone_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips, valid revenue and mean duration per month, pickup zone and hour of day."""
     return reports.zone_hour_demand(Deployment(spark, folder).silver())
+
+
+def concurrent_trips_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clock hour, the most valid trips under way at once and their minutes."""
+    return demand.concurrent_trips(Deployment(spark, folder).silver())
+
+
+def route_fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips that cost over three times the median fare of their route."""
+    return demand.route_fare_outliers(Deployment(spark, folder).silver())
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly pickups per zone in the latest month, forecast from the months before."""
+    return demand.zone_forecast(Deployment(spark, folder).silver()).drop("repeated_trips")
+
+
+def delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of each landed file next to the delivery before it."""
+    d = Deployment(spark, folder)
+    return profile.delivery_profile(d.landing.rows, d.landing.listing)

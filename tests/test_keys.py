@@ -5,6 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cabworks.operators import clean, star
+from cabworks.plans import modelling, sql_statements
+from cabworks.schema import TRIP_KEY_COLUMNS
+from tests.compare import assert_same_rows, duckdb_rows
 from tests.rows import trip, trips_df
 
 
@@ -97,3 +100,32 @@ def test_hot_groups_are_found_exactly(spark):
             "trip_distance", "total_amount"]
     found = {(r.vendor_id, r._rows) for r in hot_groups(df, part, 10).collect()}
     assert found == {(1, 30), (None, 12)}
+
+
+def test_large_group_is_numbered_like_a_small_one(spark):
+    # Many distinct rows of one trip, some repeated, some with a negative zero.
+    rows = [trip(tip_amount=float(i % 300), extra=-0.0 if i % 7 == 0 else 0.5) for i in range(900)]
+    df = silver_like(spark, rows).repartition(4)
+    key = ["tip_amount", "extra", "dedup_seq"]
+    plain = star.occurrence_number(df, hot_group_rows=None).select(*key).collect()
+    split = star.occurrence_number(df, hot_group_rows=100, bucket_rows=90)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = split.select(*key, F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    show = lambda r: (str(r.tip_amount), str(r.extra), r.dedup_seq)
+    assert sorted(map(show, plain)) == sorted(map(show, found))
+    assert any(str(r.extra) == "-0.0" for r in found)
+    in_task = [sum(r.task == t for r in found) for t in {r.task for r in found}]
+    assert max(in_task) < len(rows)
+
+
+def test_every_silver_row_is_kept_and_numbered_from_one(spark, sf_mid):
+    numbered_rows = modelling.occurrence_number(spark, sf_mid)
+    silver = sql_statements.statement("silver_backfill")
+    assert_same_rows(numbered_rows.drop("dedup_seq").collect(), duckdb_rows(sf_mid, silver)[1])
+    key = ", ".join(TRIP_KEY_COLUMNS)
+    expected = f"SELECT {key}, row_number() OVER (PARTITION BY {key}) FROM ({silver})"
+    assert_same_rows(numbered_rows.select(*TRIP_KEY_COLUMNS, "dedup_seq").collect(),
+                     duckdb_rows(sf_mid, expected)[1])

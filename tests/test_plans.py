@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cabworks.operators import reports
-from cabworks.plans import loading, reporting
+from cabworks.plans import loading, modelling, reporting
 from cabworks.plans.context import Deployment
 from cabworks.plans.lake import Lake
 
@@ -58,6 +58,11 @@ def test_fact_has_one_shuffle_for_the_key_window(spark, sf_small):
     plan = plan_text(fact)
     tree = plan.split("\n\n")[0]
     shuffles = tree.count("+- Exchange (")
-    # One full shuffle for the key window; one small one for the distinct dates.
-    assert shuffles == 2 and "hashpartitioning(pickup_year_month#" in plan
-    assert tree.count("BroadcastHashJoin") == 3
+    assert shuffles == 1 and "hashpartitioning(pickup_year_month#" in plan
+    assert tree.count("BroadcastHashJoin") == 2
+
+
+def test_fact_scans_the_trips_once(spark, sf_small):
+    plan = plan_text(modelling.fact_trips(spark, sf_small))
+    final = plan.split("== Initial Plan ==")[0]
+    assert sum("trip_records.parquet" in line for line in final.split("\n")) == 1
