@@ -18,10 +18,15 @@ DEFAULT_PERIOD = "2024-08"
 
 
 class Deployment:
-    """Lazy frames over one folder of input tables."""
+    """Lazy frames over one folder of input tables.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``landing`` gives delivered files that are not in these tables.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, landing: Landing | None = None):
         self.spark = spark
+        if landing is not None:
+            self.landing = landing
         self.folder = folder
         self.tables = TripTables(spark, folder)
 

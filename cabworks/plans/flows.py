@@ -19,6 +19,7 @@ from cabworks.plans.lake import Lake
 from cabworks.schema import (BRONZE_REQUIRED, FACT_SCHEMA, INDICATOR_SCHEMA,
                              PAYMENT_SCHEMA, SILVER_COLUMNS, SILVER_REQUIRED)
 from cabworks.sources.catalog import Published, publish, published_counts
+from cabworks.sources.landing import Landing
 from cabworks.sources.lookup import upsert_lookup, validate_lookup
 from cabworks.session import new_workspace
 
@@ -137,6 +138,15 @@ def period_refresh(spark: SparkSession, folder: str, period: str = DEFAULT_PERIO
     return indicators
 
 
+def landing_folder_refresh(spark: SparkSession, folder: str, landing: Landing) -> DataFrame:
+    """Indicators after refreshing every period whose delivered file is new or newer than bronze."""
+    lake = Lake(spark, new_workspace(spark, "landing-folder-refresh"))
+    d = Deployment(spark, folder, landing)
+    _start_from_bronze(d, lake)
+    loading.refresh_outdated(lake, d)
+    return lake.indicators.read()
+
+
 # ---------------------------------------------------------------- checks
 
 def _checked_star(spark: SparkSession, folder: str, name: str) -> checks.Star:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabworks.functions import FILE_PERIOD_PATTERN, previous_period
+from cabworks.functions import FILE_PERIOD_PATTERN, file_period, previous_period
 from cabworks.operators import reports, star
 from cabworks.operators.checks import Star, check_suite
 from cabworks.operators.conform import to_bronze_rows
@@ -60,7 +60,11 @@ def ingest_landed(lake: Lake, landing: Landing, force: bool = False) -> dict[str
     Each file replaces the period in its name; an empty file clears its
     period. Returns the rows loaded per file, counted during the write.
     """
-    names = files_to_ingest(lake, landing, force)
+    return load_files(lake, landing, files_to_ingest(lake, landing, force))
+
+
+def load_files(lake: Lake, landing: Landing, names: Sequence[str]) -> dict[str, int]:
+    """Replace the periods of these landed files in bronze, in one write; rows per file."""
     if not names:
         return {}
     periods = {n: _period_of(n) for n in names}
@@ -172,27 +176,27 @@ def build_dimensions(lake: Lake, deployment: Deployment,
 
 
 def load_fact(lake: Lake, silver_batch: DataFrame, dims: dict[str, DataFrame],
-              period: str | None = None, full_refresh: bool = False,
+              period: str | Sequence[str] | None = None, full_refresh: bool = False,
               hot_group_rows: int | None = star.DEFAULT_HOT_GROUP_ROWS) -> None:
     """Load the fact from a silver batch.
 
     A full refresh (or the first run) rebuilds the table from the batch. An
-    incremental run replaces every period present in the batch, or only
-    ``period`` when named (cleared if the batch has no rows for it), and keeps
+    incremental run replaces every period present in the batch, or only the
+    ``period`` or periods named (cleared if the batch has no rows for them), and keeps
     the others. Keys are numbered within a period, so an incremental load
     equals a full rebuild.
     """
-    batch = silver_batch
-    if period is not None:
-        batch = batch.where(F.col("pickup_year_month") == period)
+    batch, periods = silver_batch, [period] if isinstance(period, str) else period
+    if periods is not None:
+        batch = batch.where(F.col("pickup_year_month").isin(list(periods)))
     fact = star.fact_trips(batch, dims["dim_date"], dims["dim_payment_type"],
                            hot_group_rows=hot_group_rows)
     # Partitions follow the periods and their sizes, so files do too.
     fact = fact.hint("rebalance", "pickup_year_month")
     if full_refresh or not lake.fact.exists():
         lake.fact.overwrite_all(fact)
-    elif period is not None:
-        lake.fact.replace_periods(fact, [period])
+    elif periods is not None:
+        lake.fact.replace_periods(fact, list(periods))
     else:
         lake.fact.replace_periods(fact)
 
@@ -287,14 +291,49 @@ def refresh_period(lake: Lake, deployment: Deployment, period: str | None = None
     """
     p = resolve_period(period, configured)
     load_bronze_period(lake, deployment.landing, p)
-    clean_bronze_periods(lake, deployment, [p])
-    dims = build_dimensions(lake, deployment, [p])
-    load_fact(lake, lake.silver.read(), dims, period=p)
-    indicators = refresh_indicators(lake, [p])
-    report = run_check_suite(lake, deployment, raise_on_failure, periods=[p])
+    return _publish_periods(lake, deployment, [p], raise_on_failure)
+
+
+def _publish_periods(lake: Lake, deployment: Deployment, periods: list[str],
+                     raise_on_failure: bool) -> tuple[DataFrame, DataFrame]:
+    """Carry bronze periods through silver, dimensions, fact and indicators; check them."""
+    clean_bronze_periods(lake, deployment, periods)
+    dims = build_dimensions(lake, deployment, periods)
+    load_fact(lake, lake.silver.read(), dims, period=periods)
+    indicators = refresh_indicators(lake, periods)
+    report = run_check_suite(lake, deployment, raise_on_failure, periods=periods)
     return indicators, report
 
 
+def outdated_files(lake: Lake, landing: Landing) -> list[str]:
+    """Landed files whose period bronze lacks, or holds from before the file landed.
+
+    Fails when a listed file has no period in its name.
+    """
+    nameless = landing.listing.where(file_period("file_name").isNull()).select("file_name").collect()
+    if nameless:
+        raise ValueError(f"no period in the names of landed files: {', '.join(r.file_name for r in nameless)}")
+    held = lake.bronze.read().groupBy(F.col("source_year_month").alias("period")).agg(
+        F.max("ingested_at").alias("loaded"))
+    stale = (landing.listing.withColumn("period", file_period("file_name")).join(held, "period", "left")
+             .where(F.col("loaded").isNull() | (F.col("landed_at") > F.col("loaded"))))
+    return sorted(r.file_name for r in stale.select("file_name").collect())
+
+
+def refresh_outdated(lake: Lake, deployment: Deployment, raise_on_failure: bool = False) -> dict[str, int]:
+    """Bring every missing or outdated period up to date, from bronze to the indicators.
+
+    All such periods go through each layer together. Other periods stay as they are, and
+    a file without rows clears its period. Returns the rows loaded per file; the check
+    report is stored in the lake.
+    """
+    names = outdated_files(lake, deployment.landing)
+    loaded = load_files(lake, deployment.landing, names)
+    if names:
+        _publish_periods(lake, deployment, sorted({_period_of(n) for n in names}), raise_on_failure)
+    return loaded
+
+
 def seed_bronze(lake: Lake, bronze_rows: DataFrame) -> None:
     """Make ``bronze_rows`` the bronze table's starting content."""
     lake.bronze.overwrite_all(bronze_rows)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,22 +33,23 @@ class Landing:
         """Read a folder of delivered files.
 
         The listing reads file metadata only (the content column is pruned).
-        Each file is conformed on its own before the union, because a column
-        may change type between deliveries and a merged read would fail.
+        Files with equal columns are read in one scan. Each such group is conformed
+        on its own before the union, because a column may change type between
+        deliveries and a merged read would fail.
         """
         listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
                    .select(base_name("path").alias("file_name"),
                            F.col("modificationTime").alias("landed_at"),
                            F.col("length").alias("file_bytes")))
         names = [r.file_name for r in listing.select("file_name").collect()]
-        parts = [conform_schema(spark.read.parquet(f"{folder.rstrip('/')}/{n}"))
-                 .withColumn("source_file", F.lit(n)) for n in sorted(names)]
-        if not parts:
+        alike: dict[str, list[str]] = {}
+        for path in sorted(f"{folder.rstrip('/')}/{n}" for n in names):
+            alike.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+        if not alike:
             raise FileNotLanded(f"no delivered files in {folder}")
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return cls(rows=rows, listing=listing)
+        parts = [conform_schema(spark.read.parquet(*paths).withColumn("source_file", F.col("_metadata.file_name")),
+                                keep=("source_file",)) for paths in alike.values()]
+        return cls(rows=reduce(DataFrame.unionByName, parts), listing=listing)
 
     def landed_periods(self, pattern: str = FILE_PERIOD_PATTERN) -> list[str]:
         """Periods of the listed files, in order (one small row per file)."""

@@ -37,6 +37,8 @@ RAW_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
 ])
 
+HOURLY_SCHEMA = "pickup_hour timestamp_ntz, pickup_year_month string, valid_trips bigint"
+
 
 def read_landing_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
                         schema: T.StructType = RAW_SCHEMA) -> DataFrame:
@@ -125,7 +127,8 @@ def hourly_valid_counts_stream(spark: SparkSession, landing: str, lookup: DataFr
 
     Rows whose pickup is older than the watermark (the latest pickup seen
     minus ``delay``) are dropped, which bounds the state; an hour's count is
-    written once the watermark passes the hour's end.
+    written once the watermark passes the hour's end. ``hourly_valid_counts`` adds the
+    hours that are still open.
     """
     conformed = (conform_schema(read_landing_stream(spark, landing), keep=("source_file",))
                  .withColumn("source_year_month", file_period("source_file")))
@@ -140,3 +143,17 @@ def hourly_valid_counts_stream(spark: SparkSession, landing: str, lookup: DataFr
     writer = (counts.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     return _run(_trigger(writer, until_done).start(out_path), until_done)
+
+
+def hourly_valid_counts(spark: SparkSession, out_path: str, checkpoint: str) -> DataFrame:
+    """All hours counted so far: those written, and those the watermark still keeps open.
+
+    Open hours are read from the stream's own saved state. Once no more input comes,
+    this is the final count of every hour, including the last ones.
+    """
+    closed = spark.read.schema(HOURLY_SCHEMA).parquet(out_path)
+    hour = F.col("key.window.start").cast("timestamp_ntz")
+    still_open = (spark.read.format("statestore").load(checkpoint)
+                  .select(hour.alias("pickup_hour"), period_label(hour).alias("pickup_year_month"),
+                          F.col("value.count").alias("valid_trips")))
+    return closed.unionByName(still_open)

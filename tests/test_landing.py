@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cabworks.operators import clean
 from cabworks.sources.landing import FileNotLanded, Landing
@@ -43,7 +44,6 @@ def test_folder_with_type_drift_and_missing_columns(spark):
 
 
 def test_any_prefix_gives_the_same_rows(spark, sf_small):
-    from pyspark.sql import functions as F
 
     from cabworks.plans.context import Deployment
 
@@ -57,7 +57,6 @@ def test_any_prefix_gives_the_same_rows(spark, sf_small):
 
 
 def test_backfill_of_a_missing_file_leaves_silver_alone(spark, sf_small):
-    from pyspark.sql import functions as F
 
     from cabworks.plans import loading
     from cabworks.plans.context import Deployment
@@ -73,3 +72,16 @@ def test_backfill_of_a_missing_file_leaves_silver_alone(spark, sf_small):
     assert lake.silver.read().count() == before > 0
     loading.backfill(lake, deployment, ["2025-04"])  # landed, but without rows
     assert lake.silver.read().count() == before
+
+
+def test_refresh_fails_before_writing_when_a_file_name_has_no_period(spark, sf_small):
+    from cabworks.plans import loading
+    from cabworks.plans.context import Deployment
+    from cabworks.plans.lake import Lake
+    tables = Deployment(spark, sf_small).landing
+    unnamed = tables.listing.limit(1).withColumn("file_name", F.lit("trips_latest.parquet"))
+    landing = Landing(rows=tables.rows, listing=tables.listing.unionByName(unnamed))
+    lake = Lake(spark, tempfile.mkdtemp(prefix="run-"))
+    with pytest.raises(ValueError, match="trips_latest"):
+        loading.refresh_outdated(lake, Deployment(spark, sf_small, landing))
+    assert not lake.bronze.exists()

@@ -75,3 +75,14 @@ def test_watermark_drops_late_rows_only(spark, landed):
     assert joined.where(F.col("count").isNull()).count() == 0
     assert joined.where(F.col("valid_trips") > F.col("count")).count() == 0
     assert got.agg(F.sum("valid_trips")).first()[0] <= d.silver().where("is_valid_trip").count()
+
+
+def test_every_hour_of_an_ordered_stream_is_counted(spark, sf_small):
+    d, work = Deployment(spark, sf_small), tempfile.mkdtemp(prefix="run-")
+    for name in sorted(r.file_name for r in d.tables.landed_files.collect()):
+        land(d, work, [name])
+        jobs.hourly_valid_counts_stream(spark, f"{work}/landing", d.lookup, f"{work}/hourly", f"{work}/cp")
+    got = jobs.hourly_valid_counts(spark, f"{work}/hourly", f"{work}/cp")
+    hour = F.date_trunc("hour", F.col("tpep_pickup_datetime").cast("timestamp")).cast("timestamp_ntz")
+    exact = d.silver().where("is_valid_trip").groupBy(hour.alias("pickup_hour")).count()
+    assert_same_rows(got.select("pickup_hour", "valid_trips").collect(), exact.collect())
