@@ -4,8 +4,9 @@ How many shingles two sets don't share is a metric, so distances to a pivot docu
 tell which other documents can't be near each other. Unrelated texts are about equally
 far from everything, where this tells nothing, so documents are first dealt into rooms
 in which texts are alike. A room holds the documents that agree in the smallest hashes
-of their sets under some random orders. With 48 orders of 5, two sets at similarity
-0.85 miss each other in every room with a probability below 1e-12.
+of their sets under some random orders. There are as many rooms for each document as
+it takes for two sets at the least similarity that links them to miss each other in
+every room with a probability below 1e-12: 48 at 0.85, 70 at 0.80.
 
 Every document carries a parity sketch: 512 bits, each telling whether an even or odd
 number of its shingles fell there. Sketches never differ in more bits than the sets do
@@ -23,6 +24,7 @@ whole sets.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
@@ -34,7 +36,8 @@ from cabworks.llm.staging import Stage, row_key
 from cabworks.llm.words import in_blocks, mix, shingle_sets
 from cabworks.operators.joins import bounded_broadcast
 
-BANDS, BAND_ROWS = 48, 5
+#: Smallest hashes that make a room's key, and how likely a linked pair may share no room.
+BAND_ROWS, MISSED = 5, 1e-12
 #: Growth of the number of pivots in a room from one round to the next.
 MORE_PIVOTS = 16
 #: Rows of (id, hash) sent to all tasks at most; beyond it texts are joined by a shuffle.
@@ -43,15 +46,20 @@ BROADCAST_ROWS = 500_000
 SKETCH_WORDS = 8
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
-_ORDERS = mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64))
-_MASKS, _FACTORS = _ORDERS[::2], _ORDERS[1::2] | np.uint64(1)
 
+def bands_for(percent: int) -> int:
+    """Rooms for each document, so that sets at ``percent`` % similarity share one."""
+    agree = (min(percent, 99) / 100) ** BAND_ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-agree))
 
-def room_keys(sets: list[np.ndarray]) -> np.ndarray:
+
+def room_keys(sets: list[np.ndarray], bands: int) -> np.ndarray:
     """The rooms of each set, which must not be empty: one key for each band."""
+    orders = mix(np.arange(1, 2 * bands * BAND_ROWS + 1, dtype=np.uint64))
+    masks, factors = orders[::2], orders[1::2] | np.uint64(1)
     hashes, begins = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
-    smallest = np.stack([np.minimum.reduceat((hashes ^ m) * f, begins) for m, f in zip(_MASKS, _FACTORS)], axis=1)
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
+    smallest = np.stack([np.minimum.reduceat((hashes ^ m) * f, begins) for m, f in zip(masks, factors)], axis=1)
+    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(sets), 1))
     for k in range(BAND_ROWS):
         keys = mix(keys + smallest[:, k::BAND_ROWS])
     return keys.view(np.int64)
@@ -66,14 +74,14 @@ def parity_sketches(sets: list[np.ndarray]) -> np.ndarray:
                      for w in range(SKETCH_WORDS)], axis=1).view(np.int64)
 
 
-def _fingerprints(width: int):
+def _fingerprints(width: int, bands: int):
     @F.pandas_udf("n_shingles long, set_id binary, rooms array<long>, sketch array<long>")
     def fingerprints(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for block in in_blocks(texts.tolist()):
             sets = shingle_sets(block, width)
             full = [s for s in sets if len(s)]
-            marks = zip(room_keys(full), parity_sketches(full)) if full else iter(())
+            marks = zip(room_keys(full, bands), parity_sketches(full)) if full else iter(())
             rows.extend((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), *next(marks)) if len(s)
                         else (0, None, None, None) for s in sets)
         return pd.DataFrame(rows, columns=["n_shingles", "set_id", "rooms", "sketch"])
@@ -119,7 +127,8 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     text are kept or dropped alike. Other columns are ignored.
     """
     stage = Stage(docs.sparkSession, "near-duplicates")
-    documents = stage.write(docs.select("doc_id", row_key().alias("row_key"), _fingerprints(width)(F.col("text")).alias("f"))
+    fingerprints = _fingerprints(width, bands_for(percent))
+    documents = stage.write(docs.select("doc_id", row_key().alias("row_key"), fingerprints(F.col("text")).alias("f"))
                             .select("doc_id", "row_key", "f.*"))
     # Equal sets are one node from here on.
     nodes = stage.write(documents.where("n_shingles > 0").dropDuplicates(["set_id"])

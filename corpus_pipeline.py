@@ -27,8 +27,8 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of each group of similar texts."""
-    return keep_rows(docs, near_duplicates.near_duplicates(docs).where("kept"))
+    """Keep one of each group of texts that share four fifths of their five-word shingles."""
+    return keep_rows(docs, near_duplicates.near_duplicates(docs, width=5, percent=80).where("kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

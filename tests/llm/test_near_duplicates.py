@@ -64,6 +64,11 @@ def test_tables(spark, sf_small):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()} == expected
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_linked_pairs_share_a_room(percent):
+    assert (1 - (percent / 100) ** module.BAND_ROWS) ** module.bands_for(percent) <= 1e-12
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [(5, "a b c d e"), (5, "a b c d e"), (None, "a b c d e"), (None, None), (7, "f")]).toDF(
         "doc_id", "text", "node", "room", "root")
