@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabworks.llm.words import BLOCK_CHARS, LOWER, in_blocks
@@ -144,6 +144,11 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, depth:
     return ContextTrees.learn(languages, counts, depth)
 
 
+def has_letter() -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     """``docs`` with lang_pred and score.
 
@@ -170,7 +175,6 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     if not trees.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     found = docs.withColumn("_found", identify(F.col("text")))
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return found.withColumns({
-        "lang_pred": F.when(letters, F.col("_found.lang_pred")).otherwise(F.lit(UNDETERMINED)),
-        "score": F.when(letters, F.col("_found.score")).otherwise(F.lit(0.0))}).drop("_found")
+        "lang_pred": F.when(has_letter(), F.col("_found.lang_pred")).otherwise(F.lit(UNDETERMINED)),
+        "score": F.when(has_letter(), F.col("_found.score")).otherwise(F.lit(0.0))}).drop("_found")

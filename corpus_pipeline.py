@@ -15,10 +15,13 @@ from cabworks.llm.staging import Stage, add_columns, keep_rows
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language at all, and fill in missing language labels."""
-    found = language.identify_languages(docs, language.learn_languages(docs))
-    return (found.where(F.col("lang_pred") != language.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    """Drop documents without a letter, and fill in missing language labels.
+
+    Labels stay missing where no language can be told, as when no document has one.
+    """
+    found = language.identify_languages(docs.where(language.has_letter()), language.learn_languages(docs))
+    told = F.nullif(F.col("lang_pred"), F.lit(language.UNDETERMINED))
+    return found.withColumn("lang", F.coalesce(F.col("lang"), told)).select(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,3 +1,6 @@
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.helpers import documents
 
@@ -7,3 +10,10 @@ def test_near_copies_from_four_fifths_are_dropped(spark):
     # Sets of 196 and 239 shingles (similarity 0.82), and of 196 and 248 (0.79).
     docs = documents(spark, [say("a", 200), say("a", 243), say("b", 200), say("b", 252), None])
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2, 3, 4]
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_without_language_labels_are_kept(spark, label):
+    docs = documents(spark, ["the cat and the dog", "der Hund", None, "", "12 !?"]).withColumn("lang", F.lit(label).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(0, label), (1, label)]
