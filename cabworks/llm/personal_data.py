@@ -64,6 +64,8 @@ license version 2.0 January 2004
 a@b and x = 5 @ 3
 """.strip().splitlines()
 
+#: Words of a sequence that are worked on as one row.
+PIECE_WORDS = 64
 _TRIGGER = re.compile(r"[0-9@]+|[(\[]at[)\]]")
 _WORD = re.compile(r"\S+")
 #: Code points on both sides of a trigger that are decoded with it.
@@ -133,32 +135,51 @@ class RandomField:
     steps: np.ndarray
 
     def emissions(self, sequences: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """Scores of every label for every word, padded to the longest sequence."""
-        lengths = np.array([len(s) for s in sequences])
-        out = np.zeros((len(sequences), lengths.max(), len(LABELS)))
-        for row, words in zip(out, sequences):
-            for place, features in zip(row, _features(words)):
+        """Scores of every label for every word, in pieces padded to the longest, and the pieces' lengths."""
+        pieces = [(words, a) for words in sequences for a in range(0, len(words), PIECE_WORDS)]
+        lengths = np.array([min(len(words) - a, PIECE_WORDS) for words, a in pieces])
+        out = np.zeros((len(pieces), lengths.max(), len(LABELS)))
+        for row, n, (words, a) in zip(out, lengths, pieces):
+            # Features look at three words before and one after, also beyond the piece.
+            before = min(a, 3)
+            for place, features in zip(row, _features(words[a - before:a + n + 1])[before:before + n]):
                 place += self.weights[[self.names[f] for f in features if f in self.names]].sum(axis=0)
         return out, lengths
 
     def decode(self, sequences: list[list[str]]) -> list[np.ndarray]:
-        """The best labels of each sequence, by Viterbi over the whole batch."""
+        """The best labels of each sequence, by Viterbi over the whole batch.
+
+        Each piece of a sequence is solved for every label that the word before it may
+        have. Chaining the pieces then gives the best path of the whole sequence.
+        """
         if not sequences:
             return []
         scores, lengths = self.emissions(sequences)
-        best, back = scores[:, 0], []
-        rows = np.arange(len(sequences))
+        ends = np.cumsum([-(-len(words) // PIECE_WORDS) for words in sequences])
+        begins = np.concatenate([[0], ends[:-1]])
+        best, back = scores[:, None, 0] + self.steps, []
+        best[begins] = scores[begins, None, 0]
         for t in range(1, scores.shape[1]):
-            through = best[:, :, None] + self.steps
-            choice = through.argmax(axis=1)
-            running = (t < lengths)[:, None]
-            back.append(np.where(running, choice, np.arange(len(LABELS))))
-            best = np.where(running, through.max(axis=1) + scores[:, t], best)
-        path = [best.argmax(axis=1)]
+            through = best[:, :, :, None] + self.steps
+            running = (t < lengths)[:, None, None]
+            back.append(np.where(running, through.argmax(axis=2), np.arange(len(LABELS))).astype(np.int8))
+            best = np.where(running, through.max(axis=2) + scores[:, None, t], best)
+        last, before = best[:, 0].argmax(axis=1), np.zeros(len(scores), int)
+        for begin, end in zip(begins, ends):
+            if end - begin > 1:
+                value, came = best[begin, 0], []
+                for piece in range(begin + 1, end):
+                    through = value[:, None] + best[piece]
+                    came.append(through.argmax(axis=0))
+                    value = through.max(axis=0)
+                last[end - 1] = value.argmax()
+                for piece in range(end - 1, begin, -1):
+                    last[piece - 1] = before[piece] = came[piece - begin - 1][last[piece]]
+        path, rows = [last], np.arange(len(scores))
         for choice in reversed(back):
-            path.append(choice[rows, path[-1]])
+            path.append(choice[rows, before, path[-1]])
         path = np.stack(path[::-1], axis=1)
-        return [p[:n] for p, n in zip(path, lengths)]
+        return [np.concatenate([path[i, :lengths[i]] for i in range(a, b)]) for a, b in zip(begins, ends)]
 
 
 def parse_labelled(line: str) -> tuple[list[str], list[int]]:
@@ -226,14 +247,15 @@ def _windows(text: str) -> Iterator[list[tuple[str, int, int]]]:
         yield [(w[0], w.start(), w.end()) for w in _WORD.finditer(text, begin, end)]
 
 
-#: Words decoded as one sequence, and sequences decoded together.
-SEQUENCE_WORDS, BATCH = 64, 512
+#: Windows decoded together, and their words at most, unless one window has more.
+BATCH, BATCH_WORDS = 512, 32_768
 
 
 def loose_spans(texts: list[str], field: RandomField) -> list[list[Span]]:
     """What the random field finds in each text."""
     found: list[list[Span]] = [[] for _ in texts]
     batch: list[tuple[int, list[tuple[str, int, int]]]] = []
+    size = 0
 
     def settle() -> None:
         for (i, words), labels in zip(batch, field.decode([[w for w, _, _ in words] for _, words in batch])):
@@ -247,10 +269,11 @@ def loose_spans(texts: list[str], field: RandomField) -> list[list[Span]]:
 
     for i, text in enumerate(texts):
         for words in _windows(text):
-            for a in range(0, len(words), SEQUENCE_WORDS):
-                batch.append((i, words[a:a + SEQUENCE_WORDS]))
-                if len(batch) == BATCH:
-                    settle()
+            if len(batch) == BATCH or size + len(words) > BATCH_WORDS:
+                settle()
+                size = 0
+            batch.append((i, words))
+            size += len(words)
     settle()
     return found
 

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from cabworks.llm.personal_data import BASE_KINDS, base_spans, find_personal_data, passes_luhn, train_field
+from cabworks.llm.personal_data import BASE_KINDS, base_spans, find_personal_data, loose_spans, passes_luhn, train_field
 from tests.llm.helpers import documents
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -57,3 +57,22 @@ def test_decoding_finds_the_best_path():
     value = lambda path: sum(scores[t, k] for t, k in enumerate(path)) + sum(field.steps[a, b] for a, b in zip(path, path[1:]))
     best = max(product(range(3), repeat=5), key=value)
     assert value(field.decode([words, ["one"]])[0]) == pytest.approx(value(best))
+
+
+def test_long_windows_are_decoded_whole():
+    field = train_field()
+    # Numbers made up for this test, at every place around the 64th word.
+    for n in range(56, 68):
+        text = "sold 9 " * (n // 2) + "and " * (n % 2) + "please phone (044) 555-0199 before noon, his ssn is 123-45-6789 I think" + " sold 9" * 40
+        assert [text[a:b] for _, a, b in loose_spans([text], field)[0]] == ["(044) 555-0199", "123-45-6789"], n
+    words = ("ring 555-010-2231 or 020 7946 0958 in 2004 " * 30).split()
+    best, back = field.emissions([words[:2]])[0][0, 0], []
+    for t in range(1, len(words)):
+        before = words[max(t - 3, 0):t]
+        through = best[:, None] + field.steps
+        back.append(through.argmax(axis=0))
+        best = through.max(axis=0) + field.emissions([[*before, *words[t:t + 2]]])[0][0, len(before)]
+    path = [best.argmax()]
+    for choice in reversed(back):
+        path.append(choice[path[-1]])
+    assert field.decode([["one"], words, ["two"]])[1].tolist() == path[::-1]
