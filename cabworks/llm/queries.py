@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabworks.llm import (block_names, chat, decontaminate, language, mixing, near_duplicates, personal_data,
-                          secrets, token_counts, toxicity)
+from cabworks.llm import (block_names, chat, conversation_trie, decontaminate, language, mixing, near_duplicates,
+                          personal_data, secrets, token_counts, top_products, toxicity)
 
 #: The groups of equal texts and which row stays, as plain SQL.
 EXACT_DEDUP_SQL = """
@@ -107,3 +107,31 @@ def formatted_digest(formatted: DataFrame, template: chat.Template = chat.Templa
             .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                     F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                     F.length("formatted").cast("long").alias("formatted_chars"), "valid"))
+
+
+def trie_digest(trie: conversation_trie.Trie) -> DataFrame:
+    """One row for each node of the trie, with a digest of the conversations that end there."""
+    return trie.nodes.join(conversation_trie.end_digests(trie), "key", "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def runs_digest(found: DataFrame) -> DataFrame:
+    """For every document, how many runs it has, the longest one, and digests of all runs and of the text without repeats."""
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n"))), "")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+                    "longest.length", (-F.col("longest.period")).alias("period"), "runs", "collapsed")
+            .select("doc_id", "n_runs", "start", "length", "period",
+                    F.expr("length * 1000 DIV period").alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner products."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return top_products.top_products(vectors.where("vec_id % 20 = 0"), vectors, 20)

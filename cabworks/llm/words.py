@@ -50,11 +50,12 @@ class Words:
     offsets: np.ndarray
 
 
-def word_hashes(texts: list[str | None], word_bytes: np.ndarray) -> Words:
-    """Hashes of the words of each text, A-Z in lower case; null has no words."""
+def word_hashes(texts: list[str | None], word_bytes: np.ndarray, fold: bool = True) -> Words:
+    """Hashes of the words of each text, A-Z in lower case if ``fold``; null has no words."""
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     text_starts = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw])])
-    data = LOWER[np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)]
+    data = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
+    data = LOWER[data] if fold else data
     inside = np.zeros(len(data) + 1, bool)
     inside[1:] = word_bytes[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
