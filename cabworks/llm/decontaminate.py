@@ -143,7 +143,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_i
 
     Null and empty texts have no words and are clean. Repeated items count once,
     and items without id or words are ignored. Documents are judged row by row, so
-    repeated or null ids and further columns do no harm.
+    repeated or null ids and further columns do no harm. A column ``overlap`` is replaced.
     """
     blocks = _benchmark_blocks(benchmark, window)
 
@@ -161,5 +161,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_i
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
-    """The documents that are not contaminated."""
-    return contamination(docs, benchmark, window, one_in).where(~F.col("overlap.contaminated")).drop("overlap")
+    """The documents that are not contaminated, with all their columns."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return contamination(rows, benchmark, window, one_in).where(~F.col("overlap.contaminated")).select("row.*")

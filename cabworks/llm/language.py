@@ -155,7 +155,8 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     ``lang_pred`` is the language with the shortest code; equal lengths go to the
     first by name. ``score`` is its probability among the languages given the text.
     A text that is null or has no letter, or any text if no language was learned,
-    is undetermined (``und``, score 0). Only the text is looked at.
+    is undetermined (``und``, score 0). Only the text is looked at; other columns are
+    kept, but for ones named lang_pred or score, which are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 

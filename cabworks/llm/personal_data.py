@@ -72,7 +72,7 @@ _WORD = re.compile(r"\S+")
 CONTEXT = 40
 _EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
-_IP = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -99,7 +99,7 @@ def base_spans(text: str) -> list[Span]:
             found.append(("email", start, end))
         at = text.find("@", max(at + 1, end))
     found += [("ip", m.start(), m.end()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and passes_luhn(digits):
@@ -284,7 +284,7 @@ def find_personal_data(docs: DataFrame, field: RandomField | None = None) -> Dat
     Positions are code points, end exclusive. Spans are ordered by kind as listed in
     BASE_KINDS and LOOSE_KINDS, then by start. A loose span that touches a strict one
     is left out. Null texts are empty and have none. Rows are read one by one, so
-    their ids and further columns don't matter.
+    their ids and further columns don't matter; a column ``personal`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field or train_field())
 

@@ -3,7 +3,8 @@
 Certain patterns are reported wherever they match. A weaker part (an account
 name, an endpoint, an unlabelled random string) is a secret only beside the
 parts that complete it, so it is reported when a complementary part lies within
-``reach`` code points of it in the same document.
+``reach`` code points of it in the same document. A part never completes one that it
+overlaps, such as an address whose own path looks like a random string.
 
 All work is done by built-in functions. A document is cut by each pattern into
 matches and the gaps between them; only these lengths are shuffled, never texts.
@@ -69,6 +70,46 @@ def _text_of(spans: Column, kinds: Column) -> Column:
         ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _near(spans: DataFrame, handle: list[str], kinds: list[int], counted: Column, reach: int, name: str) -> DataFrame:
+    """Adds, for each kind, whether a counted span of it lies within reach: before or after, not over, each span.
+
+    Spans of one kind don't overlap. So of those that begin before a span only the last
+    can reach into it, and then the one before that is the nearest; likewise behind it.
+    """
+    of_kind = Window.partitionBy(*handle, "kind", "_counts").orderBy("start")
+    to_here = lambda *order: Window.partitionBy(*handle).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    spans = (spans.withColumn("_counts", F.col("kind").isin(kinds) & counted)
+             .withColumns({"_before": F.lag("end").over(of_kind), "_after": F.lead("start").over(of_kind)}))
+    for kind in kinds:
+        this = F.col("_counts") & (F.col("kind") == kind)
+        ahead = F.last(F.when(this, F.struct("end", "_before")), True).over(to_here("start", "end", "kind"))
+        behind = F.last(F.when(this, F.struct("start", "_after")), True).over(to_here(F.desc("end"), F.desc("start"), "kind"))
+        spans = spans.withColumns({"_ahead": ahead, "_behind": behind})
+        left = F.when(F.col("_ahead.end") <= F.col("start"), F.col("_ahead.end")).otherwise(F.col("_ahead._before"))
+        right = F.when(F.col("_behind.start") >= F.col("end"), F.col("_behind.start")).otherwise(F.col("_behind._after"))
+        spans = spans.withColumn(f"{name}_{kind}", F.coalesce(F.col("start") - left <= reach, F.lit(False))
+                                 | F.coalesce(right - F.col("end") <= reach, F.lit(False)))
+    return spans
+
+
+def _linked(spans: DataFrame, handle: list[str], parts: tuple[Part, ...], reach: int) -> DataFrame:
+    """The spans of strict parts, and those of weaker parts that others complete."""
+    completes = {i: [j for j, other in enumerate(parts) if other.role in part.needs] for i, part in enumerate(parts)}
+    # Two weak parts that need each other are both complete; any other weak part must be reported itself to count.
+    at_once = {i: [j for j in found if not parts[j].needs or parts[i].role in parts[j].needs] for i, found in completes.items()}
+    later = {i: [j for j in found if j not in at_once[i]] for i, found in completes.items()}
+    reported = F.col("kind").isin([-1, *[i for i, part in enumerate(parts) if not part.needs]])
+    for name, wanted in (("near", at_once), ("then", later)):
+        kinds = sorted({j for found in wanted.values() for j in found})
+        if kinds:
+            spans = _near(spans, handle, kinds, reported if name == "then" else F.lit(True), reach, name)
+            for i, found in wanted.items():
+                for j in found:
+                    reported = reported | ((F.col("kind") == i) & F.col(f"{name}_{j}"))
+    return spans.where(reported)
+
+
 def find_secrets(docs: DataFrame, parts: tuple[Part, ...] = PARTS, reach: int = 200) -> DataFrame:
     """Secret spans of every document.
 
@@ -94,28 +135,10 @@ def find_secrets(docs: DataFrame, parts: tuple[Part, ...] = PARTS, reach: int =
     placed = (one_each.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
               .withColumn("start", F.col("end") - F.col("length")).where("valid"))
 
-    roles = F.array(*[F.lit(p.role) for p in parts])
-    forward = Window.partitionBy(*handle).orderBy("start", "end", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    backward = Window.partitionBy(*handle).orderBy(F.desc("start"), F.desc("end"), F.desc("kind")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    placed = placed.withColumn("role", F.when(F.col("kind") >= 0, F.get(roles, F.col("kind"))))
-    needed = sorted({r for p in parts for r in p.needs})
-    for role in needed:
-        is_role = F.col("role") == role
-        placed = (placed.withColumn(f"before_{role}", F.max(F.when(is_role, F.col("end"))).over(forward))
-                  .withColumn(f"after_{role}", F.min(F.when(is_role, F.col("start"))).over(backward)))
-    linked = F.lit(True)
-    for i, part in enumerate(parts):
-        if part.needs:
-            near = F.lit(False)
-            for role in part.needs:
-                near = (near | F.coalesce(F.col("start") - F.col(f"before_{role}") <= reach, F.lit(False))
-                        | F.coalesce(F.col(f"after_{role}") - F.col("end") <= reach, F.lit(False)))
-            linked = F.when(F.col("kind") == i, near).otherwise(linked)
+    placed = placed.where("_copy = 1 OR kind = -1")
     span = F.struct("start", "kind", "end")
     base = [i for i, p in enumerate(parts) if not p.needs]
-    found = (placed.where(linked).groupBy(*handle).agg(
+    found = (_linked(placed, handle, parts, reach).groupBy(*handle).agg(
         F.count_if(F.col("kind") == -1).alias("copies"),
         F.sort_array(F.collect_set(F.when(F.col("kind") >= 0, span))).alias("found")))
     kinds = F.array(*[F.lit(p.kind) for p in parts])

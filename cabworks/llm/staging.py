@@ -37,9 +37,16 @@ def row_key() -> Column:
     return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores behind it until no column in ``taken`` has it."""
+    while name.lower() in {c.lower() for c in taken}:
+        name += "_"
+    return name
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Rows with a key that is never null; rows without id count as having the smallest."""
-    return docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-2**63)), "_key": row_key()})
+    """Whole rows as ``row``, beside a key that is never null; rows without id count as having the smallest."""
+    return docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(-2**63)).alias("_id"), row_key().alias("_key"))
 
 
 def _keys(decisions: DataFrame, *columns: str) -> DataFrame:
@@ -49,12 +56,14 @@ def _keys(decisions: DataFrame, *columns: str) -> DataFrame:
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id and row_key are in ``kept``; of repeated rows one stays."""
     return (_keyed(docs).join(_keys(kept), ["_id", "_key"], "left_semi")
-            .dropDuplicates(["_id", "_key"]).select(*docs.columns))
+            .dropDuplicates(["_id", "_key"]).select("row.*"))
 
 
-def add_columns(docs: DataFrame, decisions: DataFrame, **sums: str) -> DataFrame:
-    """One row for each distinct doc_id and row_key, with columns of ``decisions`` added up."""
-    totals = _keys(decisions, *sums.values()).groupBy("_id", "_key").agg(
-        *[F.sum(column).alias(f"_{name}") for name, column in sums.items()])
+def add_columns(docs: DataFrame, decisions: DataFrame, *sums: str) -> DataFrame:
+    """One row for each distinct doc_id and row_key, with columns of ``decisions`` added up.
+
+    Where ``docs`` has a column of that name already, the new one gets underscores behind its name.
+    """
+    totals = _keys(decisions, *sums).groupBy("_id", "_key").agg(*[F.sum(name).alias(name) for name in sums])
     rows = _keyed(docs).dropDuplicates(["_id", "_key"]).join(totals, ["_id", "_key"])
-    return rows.select(*[c for c in docs.columns if c not in sums], *[F.col(f"_{name}").alias(name) for name in sums])
+    return rows.select("row.*", *[F.col(name).alias(free_name(name, docs.columns)) for name in sums])

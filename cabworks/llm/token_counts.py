@@ -113,7 +113,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
     space before the text and spells unknown characters in bytes. Only the driver
     reads it. Counts leave out begin and end marks, and control strings inside a text
     are ordinary text. A null text is empty and has no tokens. Rows are counted one
-    by one, so their ids and further columns don't matter.
+    by one, so their ids and further columns don't matter; columns of these names are replaced.
     """
     pieces = read_vocabulary(model_file)
     vocabulary = docs.sparkSession.sparkContext.broadcast(pieces)

@@ -208,7 +208,8 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
 def score_toxicity(docs: DataFrame, grammar: Grammar, threshold: float = 0.7) -> DataFrame:
     """``docs`` with score (0 to 1, higher: likelier toxic) and predicted (1 from ``threshold``).
 
-    Only the text is looked at. Null and empty texts get the score of a text
+    Only the text is looked at; other columns are kept, but for ones named score or
+    predicted, which are replaced. Null and empty texts get the score of a text
     without any match.
     """
     shared = docs.sparkSession.sparkContext.broadcast(grammar)

@@ -76,3 +76,11 @@ def test_long_windows_are_decoded_whole():
     for choice in reversed(back):
         path.append(choice[path[-1]])
     assert field.decode([["one"], words, ["two"]])[1].tolist() == path[::-1]
+
+
+def test_long_runs_of_digits():
+    texts = ["0" * 5000 + ".1.1.1", "1" * 1_000_000, "1." * 300_000, "+1" + " 2" * 300_000, "12 " * 300_000, "9" * 100_000 + "@"]
+    assert [base_spans(t) for t in texts[:2]] == [[("ip", 0, 5006)], []]
+    assert base_spans(texts[2]) == [("ip", i, i + 7) for i in range(0, 600_000, 8)]
+    assert base_spans(texts[3]) == base_spans(texts[4]) == base_spans(texts[5]) == []
+    assert len(loose_spans(texts, train_field())) == len(texts)

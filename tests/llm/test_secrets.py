@@ -1,6 +1,7 @@
+import random
 import re
 
-from cabworks.llm.secrets import find_secrets
+from cabworks.llm.secrets import PARTS, find_secrets
 from tests.llm.helpers import base_digest, documents
 
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -57,3 +58,35 @@ def test_repeated_rows_and_odd_columns(spark):
     assert sorted((r.doc_id or 0, r.n_access, r.spans) for r in rows) == [
         (0, 1, "access:2:22"), (1, 0, ""), (1, 1, "access:2:22"), (1, 1, "access:2:22")]
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_a_part_does_not_complete_itself(spark):
+    address = "https://docs.example.org/Guides/2024/Release/Notes/Archive/Part1"
+    texts = [address, f"login={BLOB}", f"{address} user=deploy", f"{address} login={BLOB} {BLOB}", f"{BLOB} db://host/x"]
+    spans = [r.spans for r in find_secrets(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert [[s.split(":")[0] for s in x.split(",") if s] for x in spans] == [
+        [], [], ["blob", "account"], ["endpoint", "blob", "account", "blob"], []]
+
+
+def plain_links(text, reach):
+    """All spans, and of the weak ones those completed by another, by comparing every pair."""
+    found = []
+    for kind, part in enumerate(PARTS):
+        for m in re.finditer(part.pattern, text):
+            if len(m[part.value_group]) >= part.min_length:
+                found.append((m.start(), kind, m.end()))
+    beside = lambda a, b: 0 <= b[0] - a[2] <= reach or 0 <= a[0] - b[2] <= reach
+    strict = {s for s in found if not PARTS[s[1]].needs}
+    completes = lambda a, b: PARTS[b[1]].role in PARTS[a[1]].needs and beside(a, b)
+    kept = strict | {a for a in found for b in found if completes(a, b) and (b in strict or completes(b, a))}
+    kept |= {a for a in found for b in kept if completes(a, b)}
+    return ",".join(f"{PARTS[k].kind}:{a}:{b}" for a, k, b in sorted(kept))
+
+
+def test_links_equal_a_search_over_all_pairs(spark):
+    rng = random.Random(3)
+    pieces = [KEY, HEX, BLOB, "user=deploy", f"login={BLOB}", f"token={BLOB}", "db://host/x", f"https://a.example/{BLOB}", "word", "word"]
+    texts = [" ".join(rng.choice(pieces) + "." * rng.randint(0, 9) for _ in range(rng.randint(1, 9))) for _ in range(400)]
+    found = {r.doc_id: r.spans for r in find_secrets(documents(spark, texts), reach=30).collect()}
+    for i, text in enumerate(texts):
+        assert found[i] == plain_links(text, 30), text
