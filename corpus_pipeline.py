@@ -1,8 +1,11 @@
 """From raw documents to a training mix, one stage after another.
 
 Each stage takes (spark, docs, folder) and returns the documents it keeps, with all
-their columns. ``run`` writes every stage's result as Parquet and reads it back, so
-a stage can be restarted from the one before.
+their columns as they were. ``run`` writes every stage's result as Parquet and reads it
+back, so a stage can be restarted from the one before.
+
+Documents without text, or without a letter in it, are dropped by the first stage.
+Repeated rows are dropped as exact duplicates. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -19,9 +22,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     Labels stay missing where no language can be told, as when no document has one.
     """
-    found = language.identify_languages(docs.where(language.has_letter()), language.learn_languages(docs))
+    rows = docs.where(language.has_letter()).select(F.struct("*").alias("row"), "text")
     told = F.nullif(F.col("lang_pred"), F.lit(language.UNDETERMINED))
-    return found.withColumn("lang", F.coalesce(F.col("lang"), told)).select(*docs.columns)
+    lang = F.coalesce("row.lang", told).alias("lang")
+    return language.identify_languages(rows, language.learn_languages(docs)).select(
+        *[lang if name == "lang" else F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +45,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with how many copies and words of each."""
-    return add_columns(docs, mixing.mix_sources(docs).where("taken > 0"), copies="copies", taken="taken")
+    """The documents that the mix takes, with how many copies and words of each.
+
+    Columns ``copies`` and ``taken`` of the documents are kept; the new ones are then
+    called ``copies_`` and ``taken_``.
+    """
+    return add_columns(docs, mixing.mix_sources(docs).where("taken > 0"), "copies", "taken")
 
 
 STAGES = [
