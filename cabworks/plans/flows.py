@@ -142,7 +142,7 @@ def landing_folder_refresh(spark: SparkSession, folder: str, landing: Landing) -
     """Indicators after refreshing every period whose delivered file is new or newer than bronze."""
     lake = Lake(spark, new_workspace(spark, "landing-folder-refresh"))
     d = Deployment(spark, folder, landing)
-    _start_from_bronze(d, lake)
+    loading.record_published(lake, _start_from_bronze(d, lake))
     loading.refresh_outdated(lake, d)
     return lake.indicators.read()
 

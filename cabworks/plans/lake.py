@@ -13,6 +13,9 @@ from cabworks.schema import BRONZE_SCHEMA, FACT_SCHEMA, INDICATOR_SCHEMA, SILVER
 #: is rebuilt from, so a period refresh never rescans all of silver.
 VENDOR_PERIODS_SCHEMA = T.StructType([T.StructField("vendor_id", T.IntegerType()),
                                       T.StructField("pickup_year_month", T.StringType())])
+#: The bronze load each period was last published from, written after everything else.
+PUBLISHED_SCHEMA = T.StructType([T.StructField("bronze_as_of", T.TimestampType()),
+                                 T.StructField("period", T.StringType())])
 from cabworks.sources.lake import PeriodTable, write_table
 
 
@@ -38,6 +41,8 @@ class Lake:
         self.vendor_periods = PeriodTable(spark, f"{self.root}/gold/_vendor_periods",
                                           VENDOR_PERIODS_SCHEMA, "pickup_year_month")
 
+        self.published = PeriodTable(spark, f"{self.root}/gold/_published", PUBLISHED_SCHEMA, "period")
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 

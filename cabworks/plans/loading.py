@@ -262,11 +262,16 @@ def run_check_suite(lake: Lake, deployment: Deployment, raise_on_failure: bool =
                      fact=built.fact.where(F.col("pickup_year_month").isin(list(periods))),
                      whole_fact=built.fact)
     report = lake.write_whole("gold", "check_report", check_suite(built))
-    if raise_on_failure and report.where(~F.col("passed")).limit(1).count():
-        raise ChecksFailed("data checks failed; see the check report")
+    if raise_on_failure:
+        require_passed(report)
     return report
 
 
+def require_passed(report: DataFrame) -> None:
+    if not report.where(~F.col("passed")).isEmpty():
+        raise ChecksFailed("data checks failed; see the check report")
+
+
 # ---------------------------------------------------------------- refresh
 
 def resolve_period(explicit: str | None = None, configured: str | None = None,
@@ -295,42 +300,74 @@ def refresh_period(lake: Lake, deployment: Deployment, period: str | None = None
 
 
 def _publish_periods(lake: Lake, deployment: Deployment, periods: list[str],
-                     raise_on_failure: bool) -> tuple[DataFrame, DataFrame]:
-    """Carry bronze periods through silver, dimensions, fact and indicators; check them."""
+                     raise_on_failure: bool, started: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Carry bronze periods through silver, dimensions, fact and indicators; check them.
+
+    The periods are recorded as published last, so a stopped run is made up for.
+    """
     clean_bronze_periods(lake, deployment, periods)
     dims = build_dimensions(lake, deployment, periods)
     load_fact(lake, lake.silver.read(), dims, period=periods)
     indicators = refresh_indicators(lake, periods)
-    report = run_check_suite(lake, deployment, raise_on_failure, periods=periods)
+    report = run_check_suite(lake, deployment, periods=periods)
+    record_published(lake, periods, started)
+    if raise_on_failure:
+        require_passed(report)
     return indicators, report
 
 
+def record_published(lake: Lake, periods: Sequence[str], started: dt.datetime | None = None) -> None:
+    """Note that these periods are published from what bronze holds now.
+
+    A period without bronze rows counts as loaded when the run ``started``.
+    """
+    loads = (lake.bronze.read().where(F.col("source_year_month").isin(list(periods)))
+             .groupBy(F.col("source_year_month").alias("period")).agg(F.max("ingested_at").alias("loaded")))
+    listed = lake.spark.createDataFrame([(p,) for p in periods], "period string")
+    as_of = F.coalesce("loaded", F.lit(started or dt.datetime.now(dt.timezone.utc)))
+    lake.published.replace_periods(listed.join(loads, "period", "left").select(as_of.alias("bronze_as_of"), "period"),
+                                   list(periods))
+
+
 def outdated_files(lake: Lake, landing: Landing) -> list[str]:
-    """Landed files whose period bronze lacks, or holds from before the file landed.
+    """Landed files whose period was never loaded, or was loaded before the file landed.
 
-    Fails when a listed file has no period in its name.
+    A file without rows leaves none in bronze; its load is known from the record of
+    published periods. Fails when a listed file has no period in its name.
     """
     nameless = landing.listing.where(file_period("file_name").isNull()).select("file_name").collect()
     if nameless:
         raise ValueError(f"no period in the names of landed files: {', '.join(r.file_name for r in nameless)}")
-    held = lake.bronze.read().groupBy(F.col("source_year_month").alias("period")).agg(
-        F.max("ingested_at").alias("loaded"))
+    held = (lake.bronze.read().select(F.col("source_year_month").alias("period"), F.col("ingested_at").alias("loaded"))
+            .unionAll(lake.published.read().select("period", "bronze_as_of"))
+            .groupBy("period").agg(F.max("loaded").alias("loaded")))
     stale = (landing.listing.withColumn("period", file_period("file_name")).join(held, "period", "left")
              .where(F.col("loaded").isNull() | (F.col("landed_at") > F.col("loaded"))))
     return sorted(r.file_name for r in stale.select("file_name").collect())
 
 
+def unpublished_periods(lake: Lake) -> list[str]:
+    """Periods whose bronze rows are newer than what was published of them, if anything was."""
+    loads = lake.bronze.read().groupBy(F.col("source_year_month").alias("period")).agg(F.max("ingested_at").alias("loaded"))
+    behind = (loads.join(lake.published.read(), "period", "left")
+              .where(F.col("bronze_as_of").isNull() | (F.col("loaded") > F.col("bronze_as_of"))))
+    return sorted(r.period for r in behind.select("period").collect())
+
+
 def refresh_outdated(lake: Lake, deployment: Deployment, raise_on_failure: bool = False) -> dict[str, int]:
     """Bring every missing or outdated period up to date, from bronze to the indicators.
 
+    Periods that an earlier, stopped run loaded but didn't publish are published too.
     All such periods go through each layer together. Other periods stay as they are, and
     a file without rows clears its period. Returns the rows loaded per file; the check
     report is stored in the lake.
     """
+    started = dt.datetime.now(dt.timezone.utc)
     names = outdated_files(lake, deployment.landing)
     loaded = load_files(lake, deployment.landing, names)
-    if names:
-        _publish_periods(lake, deployment, sorted({_period_of(n) for n in names}), raise_on_failure)
+    periods = sorted({_period_of(n) for n in names} | set(unpublished_periods(lake)))
+    if periods:
+        _publish_periods(lake, deployment, periods, raise_on_failure, started)
     return loaded
 
 

@@ -85,3 +85,31 @@ def test_refresh_fails_before_writing_when_a_file_name_has_no_period(spark, sf_s
     with pytest.raises(ValueError, match="trips_latest"):
         loading.refresh_outdated(lake, Deployment(spark, sf_small, landing))
     assert not lake.bronze.exists()
+
+
+@pytest.mark.parametrize("step", ["clean_bronze_periods", "build_dimensions", "load_fact", "refresh_indicators", "record_published"])
+def test_a_stopped_refresh_is_made_up_for(spark, sf_small, monkeypatch, step):
+    from cabworks.operators.reports import monthly_indicators
+    from cabworks.plans import loading
+    from cabworks.plans.context import Deployment
+    from cabworks.plans.lake import Lake
+    from tests.compare import assert_same_rows
+
+    wanted = ["trips_2024-07.parquet", "trips_2024-11.parquet", "trips_2025-04.parquet"]  # the last one has no rows
+    tables = Deployment(spark, sf_small)
+    landing = Landing(rows=tables.landing.rows, listing=tables.landing.listing.where(F.col("file_name").isin(wanted)))
+    deployment = Deployment(spark, sf_small, landing)
+    lake = Lake(spark, tempfile.mkdtemp(prefix="run-"))
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(loading, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            loading.refresh_outdated(lake, deployment)
+    loading.refresh_outdated(lake, deployment)
+    expected = monthly_indicators(deployment.silver(["2024-07", "2024-11"])).collect()
+    assert_same_rows(lake.indicators.read().collect(), expected)
+    assert loading.outdated_files(lake, landing) == loading.unpublished_periods(lake) == []
+    assert loading.refresh_outdated(lake, deployment) == {}
