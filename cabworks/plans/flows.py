@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabworks.operators import checks, reports
+from cabworks.operators import checks, history, reports
 from cabworks.operators.conform import to_bronze_rows
 from cabworks.plans import loading
 from cabworks.plans.context import DEFAULT_PERIOD, Deployment
@@ -147,6 +147,22 @@ def landing_folder_refresh(spark: SparkSession, folder: str, landing: Landing) -
     return lake.indicators.read()
 
 
+def indicator_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's months before and after the trips that new and re-delivered files add or remove."""
+    d, lake = _setup(spark, folder, "indicator-corrections")
+    loading.seed_bronze(lake, d.tables.bronze_trips)
+    loading.clean_bronze_periods(lake, d, loading.bronze_periods(lake.bronze.read()))
+    loading.publish_sums(lake)
+    return loading.correct_indicators(lake, d, loading.outdated_files(lake, d.landing))
+
+
+def month_span_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, estimated routes and fare quantiles of every span of months, from monthly summaries."""
+    d, lake = _setup(spark, folder, "month-span-figures")
+    loading.summarise_months(lake, d.silver())
+    return loading.month_spans(lake)
+
+
 # ---------------------------------------------------------------- checks
 
 def _checked_star(spark: SparkSession, folder: str, name: str) -> checks.Star:
@@ -205,6 +221,14 @@ def payment_lookup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return lake.write_whole("bronze", "payment_type_reference", updated)
 
 
+def payment_code_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each payment code, with the valid trips and revenue it accounts for."""
+    d, lake = _setup(spark, folder, "payment-code-history")
+    versions = history.add_versions(history.first_versions(d.lookup), d.tables.payment_code_changes)
+    stored = lake.write_whole("bronze", "payment_code_history", versions)
+    return history.revenue_by_version(reports.valid_trips(d.silver()), stored)
+
+
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per period in bronze (all landed rows), silver and the fact."""
     d = Deployment(spark, folder)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import types as T
 
-from cabworks.schema import BRONZE_SCHEMA, FACT_SCHEMA, INDICATOR_SCHEMA, SILVER_SCHEMA
+from cabworks.operators.corrections import PARTS, SUMMED
+from cabworks.schema import BRONZE_SCHEMA, FACT_SCHEMA, INDICATOR_SCHEMA, SILVER_SCHEMA, struct
+from cabworks.sources.lake import PeriodTable, write_table
 
 #: Vendors seen per silver period: the small side table the vendor dimension
 #: is rebuilt from, so a period refresh never rescans all of silver.
@@ -16,7 +18,13 @@ VENDOR_PERIODS_SCHEMA = T.StructType([T.StructField("vendor_id", T.IntegerType()
 #: The bronze load each period was last published from, written after everything else.
 PUBLISHED_SCHEMA = T.StructType([T.StructField("bronze_as_of", T.TimestampType()),
                                  T.StructField("period", T.StringType())])
-from cabworks.sources.lake import PeriodTable, write_table
+#: Exact sums behind the indicators, and when the file whose trips they hold landed.
+SUMS_SCHEMA = struct([("vendor_id", T.IntegerType()), ("trips", T.LongType()),
+                      *[(f"{name}_{part}", kind) for name in SUMMED for part, kind in PARTS.items()],
+                      ("delivered_at", T.TimestampType()), ("pickup_year_month", T.StringType())])
+#: What a month's trips are summarised to for figures over spans of months.
+SUMMARY_SCHEMA = struct([("trips", T.LongType()), ("routes", T.BinaryType()), ("fares", T.BinaryType()),
+                         ("pickup_year_month", T.StringType())])
 
 
 class Lake:
@@ -42,6 +50,8 @@ class Lake:
                                           VENDOR_PERIODS_SCHEMA, "pickup_year_month")
 
         self.published = PeriodTable(spark, f"{self.root}/gold/_published", PUBLISHED_SCHEMA, "period")
+        self.indicator_sums = PeriodTable(spark, f"{self.root}/gold/_indicator_sums", SUMS_SCHEMA, "pickup_year_month")
+        self.month_summaries = PeriodTable(spark, f"{self.root}/gold/month_summaries", SUMMARY_SCHEMA, "pickup_year_month")
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"

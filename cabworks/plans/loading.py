@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabworks.functions import FILE_PERIOD_PATTERN, file_period, previous_period
-from cabworks.operators import reports, star
+from cabworks.operators import corrections, reports, star, summaries
 from cabworks.operators.checks import Star, check_suite
 from cabworks.operators.conform import to_bronze_rows
 from cabworks.plans.context import Deployment
 from cabworks.plans.lake import Lake
-from cabworks.schema import BRONZE_REQUIRED, SILVER_REQUIRED
+from cabworks.schema import BRONZE_REQUIRED, SILVER_REQUIRED, TRIP_COLUMNS
 from cabworks.sources.jdbc import JdbcTable, replace_period_rows
 from cabworks.sources.lake import enforce_not_null
 from cabworks.sources.landing import Landing
@@ -371,6 +371,86 @@ def refresh_outdated(lake: Lake, deployment: Deployment, raise_on_failure: bool
     return loaded
 
 
+# ---------------------------------------------------------------- corrections
+
+SUM_KEYS = ("vendor_id", "pickup_year_month")
+
+
+def publish_sums(lake: Lake) -> None:
+    """Store the exact sums of all of silver and the indicators they stand for."""
+    sums = corrections.exact_sums(reports.valid_trips(lake.silver.read()), SUM_KEYS)
+    lake.indicator_sums.overwrite_all(sums.withColumn("delivered_at", F.lit(None).cast("timestamp")))
+    lake.indicators.overwrite_all(corrections.indicators_of(lake.indicator_sums.read()))
+
+
+def correct_indicators(lake: Lake, deployment: Deployment, names: Sequence[str]) -> DataFrame:
+    """Bring the stored sums and indicators up to these landed files by the trips that changed.
+
+    Only the files' own periods are read, in silver and in the landing. Their sums, silver
+    and bronze are replaced in this order. Sums know the file they include, so a run that
+    was stopped can be repeated without applying a change twice. Returns every vendor's
+    months, also unchanged ones, before and after; this report is stored in the lake.
+    """
+    listing = deployment.landing.listing.where(F.col("file_name").isin(list(names)))
+    landed = {_period_of(r.file_name): r.landed_at for r in listing.select("file_name", "landed_at").collect()}
+    known = lake.indicator_sums.read()
+    included = {(r.pickup_year_month, r.delivered_at) for r in known.where(F.col("pickup_year_month").isin(list(landed)))
+                .select("pickup_year_month", "delivered_at").distinct().collect()}
+    periods = sorted(p for p, at in landed.items() if (p, at) not in included)
+
+    before = reports.valid_trips(lake.silver.read()).where(F.col("pickup_year_month").isin(periods))
+    after = reports.valid_trips(deployment.silver(periods)) if periods else before
+    changed = corrections.surplus(before, after, TRIP_COLUMNS, keep=("valid_revenue", "pickup_year_month"))
+    checkpoint_root(lake.spark)
+    signed = changed.withColumn("added", F.col("change") > 0)
+    # A few rows for each vendor and month from here on.
+    deltas = corrections.exact_sums(signed, [*SUM_KEYS, "added"], F.col("change")).checkpoint()
+    sums = corrections.add_sums(known.drop("delivered_at"), deltas.drop("added"), by=SUM_KEYS)
+    moved = deltas.groupBy(*SUM_KEYS).agg(F.sum(F.when(~F.col("added"), -F.col("trips"))).alias("removed"),
+                                          F.sum(F.when(F.col("added"), F.col("trips"))).alias("added"))
+    held = corrections.indicators_of(known, "pickup_year_month").select(
+        *SUM_KEYS, F.col("total_trips").alias("trips_before"),
+        F.col("total_valid_revenue").alias("revenue_before"))
+    same = lambda other: [F.col(f"s.{k}").eqNullSafe(F.col(f"{other}.{k}")) for k in SUM_KEYS]
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    report = (corrections.indicators_of(sums, "pickup_year_month").alias("s").join(moved.alias("m"), same("m"), "left")
+              .join(held.alias("h"), same("h"), "left")
+              .select("s.vendor_id", "year_month", number("trips_before"), number("removed").alias("trips_removed"),
+                      number("added").alias("trips_added"), "total_trips", "revenue_before", "total_valid_revenue",
+                      "avg_ticket", "avg_distance"))
+    report = lake.write_whole("gold", "indicator_corrections", report)
+
+    if periods:
+        at = F.create_map(*[F.lit(x) for p in periods for x in (p, landed[p])])
+        fresh = (sums.where(F.col("pickup_year_month").isin(periods))
+                 .withColumn("delivered_at", at[F.col("pickup_year_month")]).checkpoint())
+        months = [p.replace("-", "") for p in periods]
+        lake.indicators.replace_periods(corrections.indicators_of(fresh.where("trips > 0")), months)
+        lake.indicator_sums.replace_periods(fresh, periods)
+    if landed:
+        write_silver(lake, deployment.silver(sorted(landed)), sorted(landed))
+        load_files(lake, deployment.landing, names)
+    return report
+
+
+# ---------------------------------------------------------------- summaries
+
+def summarise_months(lake: Lake, silver: DataFrame, periods: Sequence[str] | None = None) -> None:
+    """Store a summary of each month's trips; with ``periods`` only those months' are made anew."""
+    if periods is None:
+        lake.month_summaries.overwrite_all(summaries.month_summaries(silver))
+    else:
+        scoped = silver.where(F.col("pickup_year_month").isin(list(periods)))
+        lake.month_summaries.replace_periods(summaries.month_summaries(scoped), list(periods))
+
+
+def month_spans(lake: Lake) -> DataFrame:
+    """Figures of every span of months, from the stored summaries alone."""
+    stored = lake.month_summaries.read()
+    months = sorted(r.pickup_year_month for r in stored.select("pickup_year_month").distinct().collect())
+    return summaries.span_figures(stored, months)
+
+
 def seed_bronze(lake: Lake, bronze_rows: DataFrame) -> None:
     """Make ``bronze_rows`` the bronze table's starting content."""
     lake.bronze.overwrite_all(bronze_rows)

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabworks.operators import demand, profile, reports, star
+from cabworks.operators import conform, demand, fleet, pairing, profile, reports, star
 from cabworks.operators.joins import bounded_broadcast
-from cabworks.operators import conform
 from cabworks.plans.context import Deployment
 from cabworks.schema import TRIP_COLUMNS
 
@@ -151,15 +150,41 @@ def revenue_components_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_components(Deployment(spark, folder).silver())
 
 
+def _of_shared_files(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Rows of files that both frames have."""
+    shared = other.select(F.col("source_file").alias("_f")).distinct()
+    return rows.join(bounded_broadcast(shared), F.col("source_file") == F.col("_f"), "left_semi")
+
+
 def redelivered_file_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For every landed file bronze holds, the rows a reload would add and remove."""
     d = Deployment(spark, folder)
+    delivered = conform.conform_schema(d.landing.rows, keep=("source_file",))
     bronze = d.tables.bronze_trips
-    held = bronze.select(F.col("source_file").alias("_f")).distinct()
+    return reports.redelivery_changes(_of_shared_files(delivered, bronze), bronze, TRIP_COLUMNS)
+
+
+def corrected_trip_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips a re-delivered file dropped, each with the one that replaced it and what changed."""
+    d = Deployment(spark, folder)
     delivered = conform.conform_schema(d.landing.rows, keep=("source_file",))
-    delivered = delivered.join(bounded_broadcast(held), F.col("source_file") == F.col("_f"),
-                               "left_semi")
-    return reports.redelivery_changes(delivered, bronze, TRIP_COLUMNS)
+    bronze = d.tables.bronze_trips
+    return pairing.corrected_pairs(_of_shared_files(bronze, delivered), _of_shared_files(delivered, bronze), TRIP_COLUMNS)
+
+
+def zone_cab_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone and hour, pickups that found no waiting cab and drop-offs whose cab nobody took."""
+    return fleet.cab_balance(Deployment(spark, folder).silver())
+
+
+def zone_cab_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's share of cabs in the long run."""
+    return fleet.cab_drift(Deployment(spark, folder).silver())
+
+
+def zone_demand_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days on which each zone's daily pickups kept one level."""
+    return fleet.demand_breaks(Deployment(spark, folder).silver())
 
 
 def zone_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
