@@ -76,6 +76,13 @@ def silver_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return lake.silver.read()
 
 
+def stray_trip_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips brought back into silver although they came in another month's file."""
+    d, lake = _setup(spark, folder, "stray-trip-recovery")
+    loading.backfill(lake, d)
+    return loading.recover_strays(lake, d)
+
+
 def silver_partition_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """Silver from bronze's periods, then three periods rewritten from the landing.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabworks.functions import FILE_PERIOD_PATTERN, file_period, previous_period
-from cabworks.operators import corrections, reports, star, summaries
+from cabworks.operators import clean, corrections, reports, star, strays, summaries
 from cabworks.operators.checks import Star, check_suite
 from cabworks.operators.conform import to_bronze_rows
 from cabworks.plans.context import Deployment
@@ -433,6 +433,26 @@ def correct_indicators(lake: Lake, deployment: Deployment, names: Sequence[str])
     return report
 
 
+def recover_strays(lake: Lake, deployment: Deployment) -> DataFrame:
+    """Add trips that came in another month's file to their silver periods; return them.
+
+    Copies of trips that silver has stay out, and strays equal in every column come back
+    once. No silver row is changed. The rows recovered and left out per file are stored as a
+    report. Running it again finds all of them in silver.
+    """
+    found = strays.stray_trips(deployment.landing.rows, deployment.landed_periods)
+    marked = lake.write_whole("silver", "_strays", strays.mark_resent(found, lake.silver.read()))
+    lake.write_whole("silver", "stray_report", marked.groupBy("source_file").agg(
+        F.count_if(~F.col("resent")).alias("recovered_rows"), F.count_if("resent").alias("resent_copies")))
+    # One row of each group as it was delivered; grouping columns would lose the sign of a zero.
+    missing = (marked.where(~F.col("resent")).groupBy(*[F.col(c).alias(f"_{c}") for c in TRIP_COLUMNS])
+               .agg(F.any_value(F.struct(*TRIP_COLUMNS)).alias("trip")).select("trip.*"))
+    recovered = lake.write_whole("silver", "_recovered", clean.enrich_and_label(
+        missing, deployment.lookup, deployment.lookup_rows))
+    lake.silver.append(recovered)
+    return recovered
+
+
 # ---------------------------------------------------------------- summaries
 
 def summarise_months(lake: Lake, silver: DataFrame, periods: Sequence[str] | None = None) -> None:

@@ -59,6 +59,11 @@ def _trigger(writer, until_done: bool):
     return writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="1 minute")
 
 
+def run_stream(writer, until_done: bool = True, *path: str) -> StreamingQuery:
+    """Start a stream that reads all there is and ends, or else goes on reading."""
+    return _run(_trigger(writer, until_done).start(*path), until_done)
+
+
 def ingest_bronze_stream(spark: SparkSession, landing: str, bronze_path: str, checkpoint: str,
                          until_done: bool = True) -> StreamingQuery:
     """Append every landed row to bronze, conformed and stamped, partitioned by period.
