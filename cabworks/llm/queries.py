@@ -89,7 +89,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """What each document shares with the benchmark, and whether that contaminates it."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return decontaminate.contamination(documents(spark, folder), benchmark).select("doc_id", "overlap.*")
+    return decontaminate.contamination(documents(spark, folder), benchmark).select(
+        "doc_id", *[f"overlap.{c}" for c in ("n_words", "n_hit", "n_items", "items_sha256", "contaminated", "matches")])
 
 
 def document_tokens(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ def free_name(name: str, taken: list[str]) -> str:
     return name
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
+def keyed(docs: DataFrame) -> DataFrame:
     """Whole rows as ``row``, beside a key that is never null; rows without id count as having the smallest."""
     return docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(-2**63)).alias("_id"), row_key().alias("_key"))
 
@@ -55,7 +55,7 @@ def _keys(decisions: DataFrame, *columns: str) -> DataFrame:
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id and row_key are in ``kept``; of repeated rows one stays."""
-    return (_keyed(docs).join(_keys(kept), ["_id", "_key"], "left_semi")
+    return (keyed(docs).join(_keys(kept), ["_id", "_key"], "left_semi")
             .dropDuplicates(["_id", "_key"]).select("row.*"))
 
 
@@ -65,5 +65,5 @@ def add_columns(docs: DataFrame, decisions: DataFrame, *sums: str) -> DataFrame:
     Where ``docs`` has a column of that name already, the new one gets underscores behind its name.
     """
     totals = _keys(decisions, *sums).groupBy("_id", "_key").agg(*[F.sum(name).alias(name) for name in sums])
-    rows = _keyed(docs).dropDuplicates(["_id", "_key"]).join(totals, ["_id", "_key"])
+    rows = keyed(docs).dropDuplicates(["_id", "_key"]).join(totals, ["_id", "_key"])
     return rows.select("row.*", *[F.col(name).alias(free_name(name, docs.columns)) for name in sums])

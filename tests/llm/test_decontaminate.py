@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from cabworks.llm.decontaminate import contamination, decontaminate
 from tests.llm.helpers import documents
 
@@ -26,12 +28,31 @@ def plain_overlap(text, items):
         len(hit) > 0 and 20 * len(hit) >= len(w)
 
 
-def test_matches_a_plain_search(spark):
+def plain_matches(text, items):
+    """Where a text and an item agree for a window or longer, by extending every pair of equal words."""
+    w, found = words(text), []
+    for item_id, item in items:
+        x = words(item)
+        for s in range(len(w)):
+            for at in range(len(x)):
+                if w[s] == x[at] and not (s and at and w[s - 1] == x[at - 1]):
+                    n = 1
+                    while s + n < len(w) and at + n < len(x) and w[s + n] == x[at + n]:
+                        n += 1
+                    if n >= min(13, len(x)):
+                        found.append((s, n, str(item_id), at))
+    return [m for m in sorted(set(found), key=lambda m: (m[0], -m[1], m[2], m[3])) if not any(
+        o[0] <= m[0] and m[0] + m[1] <= o[0] + o[1] and (o[0], -o[1], o[2], o[3]) < (m[0], -m[1], m[2], m[3]) for o in found)]
+
+
+@pytest.mark.parametrize("block_chars", [8_000_000, 40])
+def test_matches_a_plain_search(spark, monkeypatch, block_chars):
+    monkeypatch.setattr("cabworks.llm.decontaminate.BENCHMARK_BLOCK_CHARS", block_chars)
     rng = random.Random(3)
     vocabulary = ["a", "b", "É", "日本", "c3"]
     say = lambda n: rng.choice([" ", ", ", "\n"]).join(rng.choice(vocabulary) for _ in range(n))
     items = [(i, say(n)) for i, n in enumerate([20, 30, 13, 12, 5, 14, 60])] + [(7, None), (8, "!?"), (9, ""), (2, say(13)), (None, say(13))]
-    texts = [None, "", "?!", say(1), say(400), items[0][1], "x " * 300 + items[1][1].upper(), "y " * 250 + items[2][1] + " z" * 9,
+    texts = [None, "", "?!", say(1), say(400), items[0][1], items[0][1] + " " + items[5][1], "x " * 300 + items[1][1].upper(), "y " * 250 + items[2][1] + " z" * 9,
              "q " + items[3][1] + " é", items[6][1][:40], items[5][1] + " " + items[5][1]] + [
              "w " * rng.randint(0, 300) + " ".join(items[6][1].split()[a:a + 15]) + " v" for a in range(9)]
     bench = spark.createDataFrame(items, "item_id long, text string")
@@ -40,7 +61,7 @@ def test_matches_a_plain_search(spark):
     assert len(found) == len(texts)
     for r in found:
         assert (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) == plain_overlap(r.text, items), r.text
-        assert sum(m.end - m.start for m in r.matches) == r.n_hit
+        assert [tuple(m) for m in r.matches] == plain_matches(r.text, items)
 
 
 def test_tables(spark, sf_small):
