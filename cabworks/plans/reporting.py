@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabworks.operators import conform, demand, fleet, pairing, profile, reports, star
+from cabworks.operators import conform, demand, dependencies, fleet, pairing, profile, reports, star
 from cabworks.operators.joins import bounded_broadcast
 from cabworks.plans.context import Deployment
 from cabworks.schema import TRIP_COLUMNS
@@ -207,6 +207,12 @@ def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return demand.zone_forecast(Deployment(spark, folder).silver()).drop("repeated_trips")
 
 
+def trip_column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns identify a delivered trip, and which follow from others."""
+    trips = Deployment(spark, folder).landing.rows.drop("source_file")
+    return dependencies.column_dependencies(trips, trips.columns)
+
+
 def delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every column of each landed file next to the delivery before it."""
     d = Deployment(spark, folder)
