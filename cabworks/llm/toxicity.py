@@ -1,10 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
-Words are read as classes: insult or threat (with a weight), target, negation,
-reported speech, or anything else. Small transducers each follow one of these
-through a clause; their composition labels every insult or threat as plain, aimed
-at someone, denied or reported. A document is scored by the weights of what its
-clauses match, so the same word counts differently when it is denied or quoted.
+Words are read as classes: insult or threat (with a weight), target, intent, negation,
+reported speech, or anything else. Small transducers each follow one pattern through a
+clause: an insult beside its target, a threat between an intent and its target, a
+negation, a report. They run composed, and label every insult or threat by the clause
+it completes: insult, threat, denied, reported, or alone if it completes none. A
+document is scored by the weights of what its clauses match, so a word that stands
+alone or is denied counts less than the same word said to someone.
 
 The insult words and stems of each language, and how much each kind of match
 counts, are learned from a bounded sample of labelled rows.
@@ -25,27 +27,29 @@ from pyspark.sql import functions as F
 #: Words the grammar knows without labels, by class.
 INSULTS = ("idiot", "moron", "stupid", "scum", "loser", "trash", "pathetic", "worthless", "disgusting", "clown")
 THREATS = ("kill", "hurt", "destroy", "beat", "punish")
+INTENTS = ("will", "ll", "going", "gonna", "shall", "should", "must", "want", "werde", "werden", "vais", "va", "voy", "vamos")
 TARGETS = ("you", "your", "he", "she", "they", "them", "him", "her", "tu", "vous", "du", "ihr", "sie", "usted", "ustedes")
 NEGATIONS = ("not", "never", "no", "isn", "aren", "ne", "pas", "nicht", "kein", "nunca")
 REPORTS = ("said", "says", "called", "wrote", "quoted", "claims", "dit", "sagte", "dijo")
 SEED_WEIGHTS = dict.fromkeys(INSULTS, 5.0) | dict.fromkeys(THREATS, 1.5)
-#: Effects before any label is seen; labels move them as far as there are any.
-PRIOR_EFFECTS = (-3.5, 6.0, 8.0, 1.0, 2.0, 3.0, 2.0)
+KINDS = ("alone", "insult", "threat", "denied", "reported")
+#: Effects before any label is seen, in the order of ``Grammar.features``; labels move them as far as there are any.
+PRIOR_EFFECTS = (-3.5, 3.0, 8.0, 20.0, 0.5, 1.0, 1.5, 0.5)
 
 #: Labelled rows to learn from, on average over samples.
 SAMPLE_ROWS = 20_000
 #: Toxic documents a word or stem must occur in to be learned.
 MIN_DOCUMENTS = 4
 STEM_CHARS = range(3, 9)
-#: A target or negation counts for the word it is and this many, less one, after it.
+#: A word of a pattern counts where it stands and for this many words, less one, after it.
 REACH = 4
-KINDS = ("plain", "aimed", "denied", "reported")
 #: Words and clause ends. Digits and signs inside a clause are skipped.
 _TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 _MEMORY = 300_000
 
-# Each transducer maps (state, word class) to the next state; state 0 is silent.
-# ``near`` stays on for some words after its trigger, ``rest`` until the clause ends.
+# Each transducer maps (state, word class) to the next state.
+# ``near`` stays on for some words after its trigger, ``rest`` until the clause ends,
+# and ``follow`` counts how many classes of a pattern have come in their order.
 
 
 def near(trigger: str):
@@ -56,11 +60,34 @@ def rest(trigger: str):
     return lambda state, kind: 1 if kind == trigger or state else 0
 
 
+#: State of ``follow`` before its pattern begins: classes matched, words left for the next one, complete.
+IDLE = (0, 0, False)
+
+
+def follow(*pattern: str):
+    """Follows word classes that come in this order, each within reach of the one before."""
+    last = len(pattern) - 1
+
+    def step(state, kind):
+        matched, left, _ = state
+        if kind == pattern[matched]:
+            return min(matched + 1, last), REACH - 1, matched == last
+        if matched and kind == pattern[matched - 1]:
+            return matched, REACH - 1, False
+        return (matched, left - 1, False) if left > 1 else IDLE
+
+    return step
+
+
+#: Class orders that complete a clause, and what they make of the insult or threat in them.
+PATTERNS = {("target", "insult"): "insult", ("insult", "target"): "insult", ("intent", "threat", "target"): "threat"}
+
+
 def compose(*machines):
     """One machine that runs all of them, as a table filled when a transition is first taken."""
-    table: dict[tuple[tuple[int, ...], str], tuple[int, ...]] = {}
+    table: dict[tuple[tuple, str], tuple] = {}
 
-    def step(state: tuple[int, ...], kind: str) -> tuple[int, ...]:
+    def step(state: tuple, kind: str) -> tuple:
         if (state, kind) not in table:
             table[state, kind] = tuple(m(s, kind) for m, s in zip(machines, state))
         return table[state, kind]
@@ -85,9 +112,9 @@ class Grammar:
 
     def __post_init__(self):
         self._known: dict[str, tuple[str, float]] = dict.fromkeys(".!?;:\n", ("end", 0.0))
-        for kind, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)):
+        for kind, words in (("target", TARGETS), ("intent", INTENTS), ("negation", NEGATIONS), ("report", REPORTS)):
             self._known.update(dict.fromkeys(words, (kind, 0.0)))
-        self._step = compose(near("target"), near("negation"), rest("report"))
+        self._step = compose(near("negation"), rest("report"), *[follow(*p) for p in PATTERNS])
 
     def __getstate__(self):
         return {"terms": self.terms, "effects": self.effects}
@@ -99,48 +126,57 @@ class Grammar:
         known = self._known.get(word)
         if known is None:
             weight = max(self.terms.get(t, 0.0) for t in stems(word))
-            known = ("attack", weight) if weight else ("other", 0.0)
+            known = ("threat" if word.startswith(THREATS) else "insult", weight) if weight else ("other", 0.0)
             if len(self._known) < _MEMORY:
                 self._known[word] = known
         return known
 
-    def matches(self, text: str | None) -> list[tuple[str, float, bool]]:
-        """Kind, weight and whether it is aimed, for every insult or threat in the text."""
-        words = _TOKEN.findall((text or "").lower())
-        classes = [self.classify(w) for w in words]
-        if not any(weight for _, weight in classes):
-            return []
+    def _clause(self, clause: list[tuple[str, float]]) -> list[tuple[str, float]]:
+        """What each insult or threat of one clause completes, with its weight."""
+        label: dict[int, str] = {}
+        held: list[list[int]] = [[] for _ in PATTERNS]
+        state = (0, 0, *[IDLE] * len(PATTERNS))
+        for i, (kind, weight) in enumerate(clause):
+            state = self._step(state, kind)
+            if weight:
+                label[i] = "denied" if state[0] else "alone"
+            for (pattern, name), at, words in zip(PATTERNS.items(), state[2:], held):
+                if at == IDLE:
+                    words.clear()
+                elif weight and kind in pattern:
+                    words.append(i)
+                if at[2]:
+                    label.update({w: name for w in words if label[w] != "denied"})
+        return [("reported" if state[1] else name, clause[i][1]) for i, name in label.items()]
+
+    def matches(self, text: str | None) -> list[tuple[str, float]]:
+        """Kind and weight of every insult or threat in the text."""
         found, clause = [], []
-        for kind, weight in [*classes, ("end", 0.0)]:
+        for word in [*_TOKEN.findall((text or "").lower()), "."]:
+            kind, weight = self.classify(word)
             if kind != "end":
                 clause.append((kind, weight))
                 continue
             if any(w for _, w in clause):
-                # A target or report may also follow, so the clause is read both ways.
-                back, state = [], (0, 0, 0)
-                for k, _ in reversed(clause):
-                    state = self._step(state, k)
-                    back.append(state)
-                state = (0, 0, 0)
-                for (k, w), (aim, _, report) in zip(clause, reversed(back)):
-                    state = self._step(state, k)
-                    if w:
-                        name = "reported" if state[2] or report else "denied" if state[1] else "aimed" if state[0] or aim else "plain"
-                        found.append((name, w, bool(state[0] or aim)))
+                found += self._clause(clause)
             clause = []
         return found
 
     def features(self, text: str | None) -> list[float]:
-        """1, weight by kind of match, strongest match, and weight for the text's length."""
+        """1, weight by kind of match, the strongest completed clause, and weight for the text's length.
+
+        The last leaves out the strongest word that stands alone: one such word says little, many do.
+        """
         found = self.matches(text)
         if not found:
-            return [1.0] + [0.0] * 6
-        by_kind = [min(sum(w for k, w, _ in found if k == kind), 40.0) / 10 for kind in KINDS]
-        total = sum(w for _, w, _ in found)
-        return [1.0, *by_kind, max(w for _, w, _ in found) / 5, 100 * total / (100 + len(text))]
+            return [1.0] + [0.0] * (len(PRIOR_EFFECTS) - 1)
+        by_kind = [min(sum(w for k, w in found if k == kind), 40.0) / 10 for kind in KINDS]
+        said = [w for k, w in found if k in ("insult", "threat")]
+        more = sum(w for k, w in found if k not in ("denied", "reported")) - max((w for k, w in found if k == "alone"), default=0.0)
+        return [1.0, *by_kind, max(said, default=0.0) / 5, 100 * more / (100 + len(text))]
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        x = np.array([self.features(t) for t in texts]).reshape(-1, 7)
+        x = np.array([self.features(t) for t in texts]).reshape(-1, len(PRIOR_EFFECTS))
         return 1 / (1 + np.exp(-np.clip(x @ self.effects, -30, 30)))
 
 
@@ -189,17 +225,17 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     odds = lambda n, total: np.log((n + 0.5) / (total - n + 0.5))
     # The lower end of the log odds ratio, so that rare words need to be clearer.
     weight = odds(counts["bad"], bad) - odds(counts["good"], good) - 2 * np.sqrt(1 / (counts["bad"] + 0.5) + 1 / (counts["good"] + 0.5))
-    function_words = {*TARGETS, *NEGATIONS, *REPORTS}
+    function_words = {*TARGETS, *INTENTS, *NEGATIONS, *REPORTS}
     learned = {t: float(w) for t, w in weight.items() if w > 1 and t not in function_words}
     grammar = Grammar(terms=SEED_WEIGHTS | {t: max(w, SEED_WEIGHTS.get(t, 0.0)) for t, w in learned.items()})
     shared = docs.sparkSession.sparkContext.broadcast(grammar)
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            x = pd.DataFrame([shared.value.features(t) for t in frame["text"]], columns=[f"x{i}" for i in range(7)])
+            x = pd.DataFrame([shared.value.features(t) for t in frame["text"]], columns=[f"x{i}" for i in range(len(PRIOR_EFFECTS))])
             yield x.assign(toxic=frame["toxic"].to_numpy())
 
-    table = rows.mapInPandas(measure, ", ".join(f"x{i} double" for i in range(7)) + ", toxic int").toPandas()
+    table = rows.mapInPandas(measure, ", ".join(f"x{i} double" for i in range(len(PRIOR_EFFECTS))) + ", toxic int").toPandas()
     table = table.sort_values(list(table.columns))
     grammar.effects = _fit(table.drop(columns="toxic").to_numpy(), table["toxic"].to_numpy())
     return grammar

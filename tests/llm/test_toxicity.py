@@ -1,22 +1,47 @@
+import random
+
 from pyspark.sql import functions as F
 
-from cabworks.llm.toxicity import Grammar, learn_grammar, score_toxicity
+from cabworks.llm.toxicity import REACH, Grammar, compose, learn_grammar, near, rest, score_toxicity
 from tests.llm.helpers import documents
 
 # Insults in these tests are made up for them.
 
 
 def test_clauses_are_labelled():
-    kinds = lambda text: [k for k, _, _ in Grammar().matches(text)]
-    assert kinds("You are an idiot. The idiot there") == ["aimed", "plain"]
+    kinds = lambda text: [k for k, _ in Grammar().matches(text)]
+    assert kinds("You are an idiot. The idiot there") == ["insult", "alone"]
+    assert kinds("idiot, moron, you") == ["insult", "insult"]
     assert kinds("he is not stupid") == ["denied"]
-    assert kinds("she said that they are scum; scum") == ["reported", "plain"]
+    assert kinds("she said that they are scum; scum") == ["reported", "alone"]
+    assert kinds("I will kill you! They kill time. You will kill. He beat them") == ["threat", "alone", "alone", "alone"]
     assert kinds("plain words only") == [] == kinds(None)
 
 
-def test_composition_runs_all_machines():
-    from cabworks.llm.toxicity import REACH, compose, near, rest
+def test_labels_match_a_plain_reading():
+    """An insult is said to someone if steps over insults, each within reach, lead to a target."""
+    said = {"insult": "idiot", "target": "you", "negation": "not", "report": "said", "other": "tree"}
+    rng = random.Random(3)
+    for _ in range(2000):
+        clause = rng.choices(list(said), (4, 2, 1, 0.3, 8), k=rng.randrange(1, 14))
+
+        def reaches(i, way):
+            near = range(i + way, i + way * REACH, way)
+            near = [j for j in near if 0 <= j < len(clause)]
+            return any(clause[j] == "target" or clause[j] == "insult" and reaches(j, way) for j in near)
+
+        expected = ["reported" if "report" in clause else "denied" if "negation" in clause[max(i - REACH + 1, 0):i]
+                    else "insult" if reaches(i, 1) or reaches(i, -1) else "alone"
+                    for i, kind in enumerate(clause) if kind == "insult"]
+        assert [k for k, _ in Grammar().matches(" ".join(said[k] for k in clause))] == expected, clause
 
+
+def test_a_lone_word_scores_below_a_clause():
+    alone, said, threat, denied = Grammar().score(["the idiot went", "you are an idiot", "I will kill you", "he is not an idiot"])
+    assert denied < alone < 0.5 * said and alone < 0.5 < threat
+
+
+def test_composition_runs_all_machines():
     step, state = compose(near("a"), rest("b")), (0, 0)
     for kind, expected in [("b", (0, 1)), ("a", (REACH, 1)), ("other", (REACH - 1, 1)), ("a", (REACH, 1))]:
         state = step(state, kind)
