@@ -18,7 +18,7 @@ that are not yet connected to them and that neither the triangle inequality nor
 sketches rule out. A room is settled when it is connected or all its documents have
 been pivots. So a group of thousands of near copies takes a few comparisons for each
 copy, and no link between different components is missed. Links are verified on the
-whole sets.
+whole sets, and no pair is compared twice, however many rooms it shares.
 """
 
 from __future__ import annotations
@@ -157,8 +157,9 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     # A link allows so many differing shingles for the sizes of both sets.
     allowed = lambda differing, a, b: differing * (100 + percent) <= (a + b) * (100 - percent)
     first = _compared(members.where((F.col("node") != F.col("pivot")) & allowed(F.col("far"), F.col("n"), F.col("pivot_n")))
-                      .select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, stage)
+                      .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(), sets, stage)
     roots = connected_components(first.where(linked), stage)
+    compared = first.select("a", "b")
 
     done, pivots = 0, MORE_PIVOTS
     while True:
@@ -176,7 +177,9 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
                 & fits(_differing(lambda c: F.col(f"x.{c}"), lambda c: F.col(f"p.{c}"))))
         pairs = left.join(chosen, F.col("x.room") == F.col("p.room")).where(near).select(
             F.least("x.node", "p.node").alias("a"), F.greatest("x.node", "p.node").alias("b")).distinct()
-        found = _compared(pairs, sets, stage).where(linked)
+        latest = _compared(pairs.join(compared, ["a", "b"], "left_anti"), sets, stage)
+        compared = compared.union(latest.select("a", "b"))
+        found = latest.where(linked)
         root_of = lambda side: members_left.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")).distinct()
         bridges = found.join(root_of("a"), "a").join(root_of("b"), "b").select(
             F.col("root_a").alias("a"), F.col("root_b").alias("b"))

@@ -56,6 +56,19 @@ def test_components_match_all_pairs(spark, monkeypatch, more_pivots):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_alike_texts_are_compared_once(spark, monkeypatch):
+    """Long texts of one template share many rooms, and sketches can't tell them apart, but none are linked."""
+    rng, rounds = random.Random(5), []
+    compare = module._compared
+    monkeypatch.setattr(module, "_compared", lambda *args: rounds.append(compare(*args)) or rounds[-1])
+    base = [f"v{rng.randrange(10**6)}" for _ in range(4000)]
+    texts = [edited(rng, base, 90) for _ in range(60)]
+    rows = near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_components(texts)
+    pairs = [(r.a, r.b) for found in rounds for r in found.collect()]
+    assert len(rounds) > 1 and 0 < len(pairs) == len(set(pairs)) <= 60 * 59 // 2
+
+
 def test_tables(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     texts = {r.doc_id: r.text for r in docs.collect()}
