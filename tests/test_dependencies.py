@@ -44,6 +44,20 @@ def test_equals_a_plain_search(spark, monkeypatch, seed, sample_rows):
     assert sorted(map(tuple, found), key=key) == sorted(plain_findings(rows, 3), key=key)
 
 
+@pytest.mark.parametrize("part_rows", [2, 12])
+def test_equals_a_plain_search_in_many_parts(spark, monkeypatch, part_rows):
+    """Rows of frequent values and of rare ones take different ways."""
+    monkeypatch.setattr(dependencies, "SAMPLE_ROWS", 1)
+    monkeypatch.setattr(dependencies, "FREQUENCY_ROWS", 40)
+    monkeypatch.setattr(dependencies, "PART_ROWS", part_rows)
+    pick = random.Random(part_rows)
+    rows = [(n // 2, pick.choice([0.5, 0.5, 2.5, None]), pick.choice("xy"), n % 40, n // 2 % 3) for n in range(60)]
+    found = dependencies.column_dependencies(
+        spark.createDataFrame(rows, "a int, b double, c string, d bigint, e int"), COLUMNS, largest=2).collect()
+    key = lambda r: (r[0], r[1], r[2] or "")
+    assert sorted(map(tuple, found), key=key) == sorted(plain_findings(rows, 2), key=key)
+
+
 def test_one_row_or_none(spark):
     rows = spark.createDataFrame([(1, "x")] * 3, "a int, b string")
     for frame in (rows, rows.limit(0)):
