@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cabworks.plans import loading
@@ -43,6 +44,18 @@ def test_silver_periods_replace_clear_and_keep(spark, sf_small):
     assert counts(lake.silver.read(), "pickup_year_month") == before
 
 
+@pytest.mark.parametrize("write", ["replace_periods"])
+def test_periods_are_written_without_sorting(spark, monkeypatch, write):
+    """Sorting a task's rows by period would need memory for all of them."""
+    key, seen, plain = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(int(spark.conf.get(key))), plain(*a, **k))[1])
+    before, table = spark.conf.get(key), fresh_lake(spark).published
+    rows = [(None, f"2024-{m:02d}") for m in range(1, 13)] * 2
+    getattr(table, write)(spark.createDataFrame(rows, table.schema).coalesce(1))
+    assert min(seen) >= 12 and spark.conf.get(key) == before
+    assert sorted(r.period for r in table.read().collect()) == sorted(p for _, p in rows)
+
+
 def test_backfill_counts_match_the_table(spark, sf_small):
     d = Deployment(spark, sf_small)
     lake = fresh_lake(spark)
