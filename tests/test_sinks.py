@@ -44,7 +44,7 @@ def test_silver_periods_replace_clear_and_keep(spark, sf_small):
     assert counts(lake.silver.read(), "pickup_year_month") == before
 
 
-@pytest.mark.parametrize("write", ["replace_periods", "overwrite_all"])
+@pytest.mark.parametrize("write", ["replace_periods", "overwrite_all", "append"])
 def test_periods_are_written_without_sorting(spark, monkeypatch, write):
     """Sorting a task's rows by period would need memory for all of them."""
     key, seen, plain = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
