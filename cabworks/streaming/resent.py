@@ -88,7 +88,7 @@ def recognise_resent_stream(spark: SparkSession, landing: str, listing: DataFram
             if (ages[number]["first"] - ages[old.batch]["last"]).days >= memory_days + 1:
                 held.limit(0).drop("batch").write.mode("overwrite").parquet(f"{out}/memory/batch={old.batch}")
 
-    writer = (read_landing_stream(spark, landing).writeStream.foreachBatch(remember).option("checkpointLocation", checkpoint))
+    writer = (read_landing_stream(spark, landing, files_per_batch=1).writeStream.foreachBatch(remember).option("checkpointLocation", checkpoint))
     return run_stream(writer, until_done)
 
 

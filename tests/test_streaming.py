@@ -40,6 +40,13 @@ def test_bronze_ingest_restarts_without_loss_or_duplicates(spark, landed):
     assert_same_rows(got.collect(), want.collect())
 
 
+def test_small_files_share_a_batch(spark, landed):
+    d, work, waves = landed
+    land(d, f"{work}/m", waves[0])
+    run = jobs.ingest_bronze_stream(spark, f"{work}/m/landing", f"{work}/many", f"{work}/cp-many")
+    assert len([p for p in run.recentProgress if p.numInputRows]) == 1
+
+
 def test_silver_stream_equals_batch_silver(spark, landed):
     d, work, waves = landed
     for wave in waves:
