@@ -68,6 +68,13 @@ def test_indicator_stream_equals_batch_indicators(spark, landed):
     assert_same_rows(got.select(*want.columns).collect(), want.collect())
 
 
+def test_state_of_few_keys_takes_few_partitions(spark, landed):
+    d, work, waves = landed
+    land(d, f"{work}/few", waves[0])
+    run = jobs.maintain_indicators_stream(spark, f"{work}/few/landing", d.lookup, f"{work}/few/changes", f"{work}/cp-few")
+    assert run.recentProgress[0].stateOperators[0].numShufflePartitions == 4
+
+
 def test_watermark_drops_late_rows_only(spark, landed):
     d, work, waves = landed
     for wave in waves:
