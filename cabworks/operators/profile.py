@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,24 +18,32 @@ def delivery_profile(rows: DataFrame, listing: DataFrame, file_col: str = "sourc
     NaN is one value, -0.0 equals 0.0, and means skip NULL and NaN; other than numeric
     columns have none. ``previous_*`` is the same figure of the nearest earlier period's
     file, by the periods in the file names. Equal values are counted together inside the
-    scan tasks, so a column that hardly varies costs hardly any shuffle.
+    tasks, so a column that hardly varies costs hardly any shuffle. Tasks get rows of a
+    bounded size, since those of a whole scan task can have more values than its memory holds.
     """
     fields = [f for f in rows.schema.fields if f.name != file_col]
 
-    def entry(f: T.StructField):
-        c = F.col(f"`{f.name}`")
-        fraction = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        value = (c + F.lit(0.0) if fraction else c).cast("string")
-        number = c.cast("double") if isinstance(f.dataType, T.NumericType) else F.lit(None).cast("double")
-        return F.struct(F.lit(f.name).alias("column_name"), value.alias("value"),
-                        F.nanvl(number, F.lit(None).cast("double")).alias("number"))
-
-    values = (rows.select(F.col(file_col).alias("file_name"), F.explode(F.array(*map(entry, fields))).alias("e"))
-              .groupBy("file_name", "e.column_name", "e.value")
-              .agg(F.count(F.lit(1)).alias("n"), F.count("e.number").alias("numbers"), F.sum("e.number").alias("total")))
-    found = values.groupBy("file_name", "column_name").agg(
-        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
-        F.count("value").alias("different"), F.sum("numbers").alias("numbers"), F.sum("total").alias("total"))
+    # Values keep their type where it's a small one, as text takes more memory and time.
+    slots = {"fraction": (T.DoubleType, T.FloatType), "whole": (T.ByteType, T.ShortType, T.IntegerType, T.LongType),
+             "moment": (T.TimestampNTZType,)}
+    kinds = {"fraction": "double", "whole": "bigint", "moment": "timestamp_ntz", "text": "string"}
+    numeric = [i for i, f in enumerate(fields) if isinstance(f.dataType, T.NumericType)]
+
+    def entry(i: int, f: T.StructField):
+        slot = next((s for s, types in slots.items() if isinstance(f.dataType, types)), "text")
+        return F.struct(F.lit(i).alias("column"), *[
+            (F.col(f"`{f.name}`") if s == slot else F.lit(None)).cast(kind).alias(s) for s, kind in kinds.items()])
+
+    values = (rows.hint("rebalance")
+              .select(F.col(file_col).alias("file_name"), F.inline(F.array(*[entry(i, f) for i, f in enumerate(fields)])))
+              .groupBy("file_name", "column", *kinds).agg(F.count(F.lit(1)).alias("n")))
+    number = F.when(F.col("column").isin(numeric), F.coalesce("fraction", F.col("whole").cast("double"), F.col("text").cast("double")))
+    number = F.nanvl(number, F.lit(None).cast("double"))
+    missing = reduce(and_, [F.col(s).isNull() for s in kinds])
+    found = values.groupBy("file_name", "column").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(missing, F.col("n"))).alias("nulls"), F.count_if(~missing).alias("different"),
+        F.sum(F.when(number.isNotNull(), F.col("n"))).alias("numbers"), F.sum(number * F.col("n")).alias("total"))
+    found = found.withColumn("column_name", F.array(*[F.lit(f.name) for f in fields])[F.col("column")])
     names = F.array(*[F.lit(f.name) for f in fields])
     count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
     profile = (listing.select("file_name", F.explode(names).alias("column_name"))
