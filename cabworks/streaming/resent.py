@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,17 +45,19 @@ SELECT * EXCLUDE (copies, earlier_copies), copies, earlier_copies FROM resent WH
 """
 
 
-def count_resent(trips: DataFrame, memory_days: int) -> DataFrame:
-    """Adds ``earlier_copies``: the same trip's copies in files that landed before, up to ``memory_days`` ago.
+def count_resent(trips: DataFrame, name: str, landed_at: datetime, memory_days: int) -> DataFrame:
+    """Trips of the file ``name`` with ``copies`` in it and ``earlier_copies`` in files that landed up to ``memory_days`` before.
 
     ``trips`` has a row for each trip and file. Trips are the same if equal in the nine key
     fields; NULL equals NULL and NaN equals NaN. Files that landed at one instant are ordered by name.
     """
-    micros = F.unix_micros("landed_at")
-    recent = Window.partitionBy(*TRIP_KEY_COLUMNS).orderBy(micros).rangeBetween(-memory_days * 86_400_000_000, 0)
-    at_once = Window.partitionBy(*TRIP_KEY_COLUMNS, "landed_at").orderBy(F.desc("source_file")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return trips.withColumn("earlier_copies", F.sum("copies").over(recent) - F.sum("copies").over(at_once))
+    at, file = F.lit(landed_at), F.col("source_file")
+    earlier = (F.col("landed_at") < at) | ((F.col("landed_at") == at) & (file < name))
+    recent = F.col("landed_at") >= at - F.make_dt_interval(F.lit(memory_days))
+    copies = lambda test: F.coalesce(F.sum(F.when(test, F.col("copies"))), F.lit(0)).cast("bigint")
+    return (trips.where((file == name) | (earlier & recent)).groupBy(*TRIP_KEY_COLUMNS)
+            .agg(copies(file == name).alias("copies"), copies(file != name).alias("earlier_copies"))
+            .where("copies > 0").withColumn("source_file", F.lit(name)))
 
 
 def recognise_resent_stream(spark: SparkSession, landing: str, listing: DataFrame, out: str, checkpoint: str,
@@ -75,18 +79,18 @@ def recognise_resent_stream(spark: SparkSession, landing: str, listing: DataFram
         counts.write.mode("overwrite").parquet(f"{out}/memory/batch={number}")
         held = session.read.schema(MEMORY_SCHEMA).parquet(f"{out}/memory").where(F.col("batch") <= number)
         ages = {r.batch: r for r in held.groupBy("batch").agg(
-            F.min("landed_at").alias("first"), F.max("landed_at").alias("last"), F.count_if(F.col("landed_at").isNull()).alias("lost")).collect()}
+            F.max("source_file").alias("name"), F.max("landed_at").alias("landed"),
+            F.count_if(F.col("landed_at").isNull()).alias("lost")).collect()}
         if number not in ages:
             return
-        if ages[number].lost:
+        now = ages[number]
+        if now.lost:
             raise FileNotLanded(f"batch {number} has rows of a file that isn't listed")
-        horizon = F.lit(ages[number]["first"]) - F.make_dt_interval(F.lit(memory_days))
-        found = count_resent(held.where(F.col("landed_at") >= horizon), memory_days)
-        (found.where((F.col("batch") == number) & (F.col("copies") + F.col("earlier_copies") > 1))
-         .drop("batch", "landed_at").write.mode("overwrite").parquet(f"{out}/resent/batch={number}"))
-        for old in held.where(F.col("landed_at") < horizon).select("batch").distinct().collect():
-            if (ages[number]["first"] - ages[old.batch]["last"]).days >= memory_days + 1:
-                held.limit(0).drop("batch").write.mode("overwrite").parquet(f"{out}/memory/batch={old.batch}")
+        found = count_resent(held, now.name, now.landed, memory_days)
+        found.where("copies + earlier_copies > 1").write.mode("overwrite").parquet(f"{out}/resent/batch={number}")
+        for old, age in ages.items():
+            if age.landed and (now.landed - age.landed).days >= memory_days + 1:
+                held.limit(0).drop("batch").write.mode("overwrite").parquet(f"{out}/memory/batch={old}")
 
     writer = (read_landing_stream(spark, landing, files_per_batch=1).writeStream.foreachBatch(remember).option("checkpointLocation", checkpoint))
     return run_stream(writer, until_done)
