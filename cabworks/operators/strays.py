@@ -26,5 +26,6 @@ def mark_resent(strays: DataFrame, silver: DataFrame) -> DataFrame:
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TRIP_KEY_COLUMNS])
     wanted = strays.select(*TRIP_KEY_COLUMNS).distinct()
     # Few trips are strays, so silver is reduced to their keys before anything is repeated.
-    held = known.join(wanted, same, "left_semi").distinct()
+    # Only those keys are held in memory; silver streams past them without being sorted.
+    held = known.join(wanted.hint("shuffle_hash"), same, "left_semi").distinct()
     return strays.join(held, same, "left").withColumn("resent", F.col("_known").isNotNull()).select(*strays.columns, "resent")

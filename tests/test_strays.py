@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from cabworks.operators.strays import mark_resent, stray_trips
 from cabworks.plans import loading
 from cabworks.plans.context import Deployment
 from cabworks.plans.lake import Lake
@@ -36,3 +37,10 @@ def test_strays_come_back_once(spark, sf_mid):
     after = [repr(r) for r in lake.silver.read().collect()]
     assert sorted(after) == sorted(before + [repr(r) for r in rows])
     assert loading.recover_strays(lake, d).count() == 0
+
+
+def test_silver_is_not_sorted_to_find_copies(spark, sf_small):
+    d = Deployment(spark, sf_small)
+    marked = mark_resent(stray_trips(d.landing.rows, d.landed_periods), d.silver())
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert any("ShuffledHashJoin" in line and "LeftSemi, BuildRight" in line for line in plan.splitlines())
