@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabworks.functions import FILE_PERIOD_PATTERN, file_period, previous_period
+from cabworks.functions import FILE_PERIOD_PATTERN, file_period, period_label, previous_period
 from cabworks.operators import clean, corrections, reports, star, strays, summaries
 from cabworks.operators.checks import Star, check_suite
 from cabworks.operators.conform import to_bronze_rows
@@ -400,7 +400,9 @@ def correct_indicators(lake: Lake, deployment: Deployment, names: Sequence[str])
 
     before = reports.valid_trips(lake.silver.read()).where(F.col("pickup_year_month").isin(periods))
     after = reports.valid_trips(deployment.silver(periods)) if periods else before
-    changed = corrections.surplus(before, after, TRIP_COLUMNS, keep=("valid_revenue", "pickup_year_month"))
+    # The month follows from the pickup; carried along as text, it would have all trips sorted.
+    changed = (corrections.surplus(before, after, TRIP_COLUMNS, keep=("valid_revenue",))
+               .withColumn("pickup_year_month", period_label("tpep_pickup_datetime")))
     checkpoint_root(lake.spark)
     signed = changed.withColumn("added", F.col("change") > 0)
     # A few rows for each vendor and month from here on.

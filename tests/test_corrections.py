@@ -76,6 +76,14 @@ def test_any_order_of_deliveries_gives_the_full_recomputation(spark, sf_small, m
     assert again.where("trips_added + trips_removed > 0").count() == 0
 
 
+def test_deliveries_are_compared_without_sorting_their_trips(spark, sf_small, monkeypatch):
+    (lake, d), compared, plain = _published(spark, sf_small), [], corrections.surplus
+    monkeypatch.setattr(corrections, "surplus", lambda *a, **k: (compared.append(plain(*a, **k)), compared[-1])[1])
+    loading.correct_indicators(lake, d, ["trips_2024-08.parquet"])
+    plan = compared[0]._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 # ---------------------------------------------------------------- corrected trips
 
 def _differing(a, b):
