@@ -100,3 +100,16 @@ def test_every_hour_of_an_ordered_stream_is_counted(spark, sf_small):
     hour = F.date_trunc("hour", F.col("tpep_pickup_datetime").cast("timestamp")).cast("timestamp_ntz")
     exact = d.silver().where("is_valid_trip").groupBy(hour.alias("pickup_hour")).count()
     assert_same_rows(got.select("pickup_hour", "valid_trips").collect(), exact.collect())
+
+
+def open_files_at_start(spark, monkeypatch, start):
+    """Files a task may keep open when the stream starts; with none, it sorts its rows by period."""
+    seen = []
+    monkeypatch.setattr(jobs, "run_stream", lambda *a: seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+    start(tempfile.mkdtemp(prefix="run-"))
+    return [int(n) for n in seen]
+
+
+def test_silver_stream_writes_without_sorting(spark, landed, monkeypatch):
+    start = lambda work: jobs.label_silver_stream(spark, work, landed[0].lookup, f"{work}/silver", f"{work}/cp")
+    assert open_files_at_start(spark, monkeypatch, start) == [24]
