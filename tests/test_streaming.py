@@ -113,3 +113,8 @@ def open_files_at_start(spark, monkeypatch, start):
 def test_silver_stream_writes_without_sorting(spark, landed, monkeypatch):
     start = lambda work: jobs.label_silver_stream(spark, work, landed[0].lookup, f"{work}/silver", f"{work}/cp")
     assert open_files_at_start(spark, monkeypatch, start) == [24]
+
+
+def test_bronze_stream_writes_without_sorting(spark, landed, monkeypatch):
+    start = lambda work: jobs.ingest_bronze_stream(spark, work, f"{work}/bronze", f"{work}/cp")
+    assert open_files_at_start(spark, monkeypatch, start) == [24]
